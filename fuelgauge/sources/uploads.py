@@ -67,14 +67,14 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 
 def _bind(name: str) -> Column:
     idx = F.array_position(F.col("__header"), F.lit(name)).cast("int")
-    value = F.when(idx > 0, F.element_at(F.col("__fields"), idx))
+    value = F.when(idx > 0, F.try_element_at(F.col("__fields"), idx))
     return F.when(~value.isin(NULL_TOKENS), value)
 
 
 def _reason() -> Column:
     checks = [(F.size("__fields") != F.size("__header"), "field count differs from header")]
     date = F.col("s_Date")
-    bad_date = date.isNull() | ~date.rlike(DATE_PATTERN) | F.try_to_date(date, F.lit("yyyy-MM-dd")).isNull()
+    bad_date = date.isNull() | ~date.rlike(DATE_PATTERN) | F.try_to_date(date, "yyyy-MM-dd").isNull()
     checks.append((bad_date, "Date is not yyyy-MM-dd"))
     for c in DOUBLE_COLUMNS:
         checks.append((F.col(f"s_{c}").isNotNull() & ~F.col(f"s_{c}").rlike(DECIMAL_PATTERN), f"{c} is not a number"))
@@ -89,7 +89,7 @@ def _reason() -> Column:
 def _typed(name: str) -> Column:
     s = F.col(f"s_{name}")
     if name == "Date":
-        return F.try_to_date(s, F.lit("yyyy-MM-dd")).alias(name)
+        return F.try_to_date(s, "yyyy-MM-dd").alias(name)
     if name in DOUBLE_COLUMNS:
         return s.cast("double").alias(name)
     if name == "Is_Fraud":
