@@ -8,6 +8,7 @@ input's fingerprint, so the dashboard's many views reuse one fit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from fuelgauge.plans.store import job_key, materialize, output_path
 from fuelgauge.schema import ALERT_COLUMNS, ENTRY_COLUMNS, LOG_COLUMNS
 from fuelgauge.sources import tables
 from fuelgauge.sources.reports import is_complete, write_report
-from fuelgauge.sources.uploads import parse_uploads
+from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines, spread
 
 FRAUD_PARAMS = {"n_trees": 200, "sample_size": 256, "seed": 42, "contamination": 0.05}
 FUEL_PARAMS = {"trees": 300, "depth": 6, "rate": 0.05, "subsample": 0.8, "colsample": 0.8, "seed": 42}
@@ -584,10 +585,12 @@ def ingest_fuel_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     root = output_path(spark, "tables", "ingested_uploads", job_key(spark, [src]))
     uploads = tables.fuel_uploads(spark, base_dir)
     if not is_complete(spark, root + "/parsed"):
-        parsed, rejected = parse_uploads(uploads)
-        rejected.write.mode("overwrite").parquet(root + "/quarantine")
-        parsed.write.mode("overwrite").parquet(root + "/parsed")
-    return spark.read.parquet(root + "/parsed")
+        # Parse once; the rejected lines and the rows are two filters of the same checked lines.
+        checked = checked_lines(spread(uploads)).persist(StorageLevel.MEMORY_AND_DISK)
+        rejected_lines(checked).write.mode("overwrite").parquet(root + "/quarantine")
+        parsed_rows(checked).write.mode("overwrite").parquet(root + "/parsed")
+        checked.unpersist()
+    return spark.read.schema(PARSED_SCHEMA).parquet(root + "/parsed")
 
 
 def load_new_uploads(spark: SparkSession, base_dir: str) -> DataFrame:

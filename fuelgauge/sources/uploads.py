@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelgauge.schema import DOUBLE_COLUMNS, LOG_COLUMNS
+from pyspark.sql import types as T
+
+from fuelgauge.schema import DOUBLE_COLUMNS, LOG_COLUMNS, LOG_SCHEMA
 
 # A comma that is followed by an even number of double quotes up to the end of the line.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -30,6 +32,9 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 NULL_TOKENS = ["", "N/A"]
 
 PARSED_COLUMNS = ["upload_id", "line_no", *LOG_COLUMNS]
+# Declared schema of parsed rows: load keys, then the sixteen log columns.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("upload_id", T.LongType()), T.StructField("line_no", T.IntegerType())] + LOG_SCHEMA.fields)
 REJECT_COLUMNS = ["upload_id", "line_no", "raw_text", "reason"]
 
 
@@ -116,7 +121,19 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def spread(uploads: DataFrame) -> DataFrame:
+    """Spread files over all cores when the table arrives in fewer partitions than that.
+
+    Files are independent and parsing is CPU-bound, so a table stored as one
+    large file would otherwise be parsed by a single task.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < cores:
+        return uploads.repartition(cores)
+    return uploads
+
+
 def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, rejected lines) of a table of uploaded files."""
-    checked = checked_lines(uploads)
+    checked = checked_lines(spread(uploads))
     return parsed_rows(checked), rejected_lines(checked)
