@@ -71,6 +71,18 @@ def filter_entries(
     return df.filter(cond)
 
 
+def select_report(df: DataFrame, columns: Sequence[str], renames: dict[str, str] | None = None) -> DataFrame:
+    """Project ``columns`` in order, skipping any the frame lacks, then rename."""
+    kept = [c for c in columns if c in df.columns]
+    out = df.select(*kept)
+    return out.withColumnsRenamed(renames) if renames else out
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:
+    """Replace NULL and NaN in numeric ``columns`` with ``value``."""
+    return df.withColumns({c: F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(value)) for c in columns})
+
+
 def log_columns(df: DataFrame) -> DataFrame:
     """The sixteen log columns, without load bookkeeping."""
     return df.drop(*[c for c in LOAD_COLUMNS if c in df.columns])

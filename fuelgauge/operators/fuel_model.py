@@ -74,7 +74,8 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, **params) -
     codes = encode_categories(df).persist()
     base = df.filter(clean_double("Fuel_Quantity_Liters").isNotNull())
     split = split_train_test(base, test_fraction, seed)
-    data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters")).persist()
+    # MLlib caches the training rows itself; the frame is not cached twice.
+    data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters"))
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")
     pipeline = build_pipeline(seed=seed, **params).fit(train_df)

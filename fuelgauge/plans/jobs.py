@@ -437,7 +437,6 @@ def fitted_fuel_model(spark: SparkSession, base_dir: str) -> tuple[fuel_model.Fu
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").cast("bigint").alias("n_test"),
         "rmse", "mae", "r2", F.lit(mr).cast("double").alias("mean_rmse"))
     evaluation.coalesce(1).write.mode("overwrite").parquet(root + "/evaluation")
-    train_df.unpersist()
     return model, root
 
 
@@ -629,3 +628,27 @@ def reload_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     from fuelgauge.plans.loading import reload_reports
 
     return reload_reports(spark, base_dir)
+
+
+# ---------------------------------------------------------------- model quality views
+
+def fraud_precision_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud-class precision and recall of the detector's flags against the labels."""
+    scored = _scored(spark, base_dir)
+    pr = metrics.precision_recall(scored, "Is_Fraud", "Anomaly")
+    counts = scored.filter(F.col("Is_Fraud").isNotNull()).agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("Anomaly") == 1).alias("flagged"))
+    p, c = pr.first(), counts.first()
+    return spark.createDataFrame(
+        [(p["precision"], p["recall"], c["labelled"], c["flagged"])],
+        "precision double, recall double, labelled bigint, flagged bigint")
+
+
+def fuel_model_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test-split entries with the model's litres and the km / mileage baseline beside the recorded litres."""
+    model, _ = fitted_fuel_model(spark, base_dir)
+    fe = _entries(spark, base_dir).filter(clean_double("Fuel_Quantity_Liters").isNotNull())
+    test = features.split_train_test(fe, 0.2, FUEL_PARAMS["seed"]).filter(F.col("split") == "test").drop("split")
+    return fuel_model.predict(model, test).withColumn(
+        "Expected_Fuel_L", safe_ratio("Distance_KM", "Mileage_KMPL")).select(
+        *ENTRY_COLUMNS, "Predicted_Fuel_L", "Expected_Fuel_L")

@@ -32,3 +32,28 @@ def trip_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup of each city's state."""
     return read_table(spark, base_dir, "city_states")
+
+
+def read_fuel_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered fuel-log CSV files, binding columns by header name.
+
+    Every column is read as text and cast by name, so files whose columns come
+    in another order load correctly (a positional schema would silently swap
+    them).  A file without ``Is_Fraud`` gets NULL labels; extra columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    from fuelgauge.schema import LOG_SCHEMA
+
+    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    cols = []
+    for field in LOG_SCHEMA.fields:
+        if field.name in raw.columns:
+            src = F.col(f"`{field.name}`")
+            if field.name == "Date":
+                cols.append(F.try_to_date(src, "yyyy-MM-dd").alias("Date"))
+            else:
+                cols.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
