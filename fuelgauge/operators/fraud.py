@@ -19,6 +19,7 @@ from fuelgauge.operators.isolation_forest import IsolationForest, fit_isolation_
     score_column
 from fuelgauge.operators.selection import exact_percentile
 from fuelgauge.schema import ALERT_COLUMNS
+from fuelgauge.session import spread_rows
 
 FEATURES = [f"f{i}" for i in range(len(ANOMALY_FEATURES))]
 SCALED = [f"z{i}" for i in range(len(ANOMALY_FEATURES))]
@@ -80,7 +81,7 @@ def scaled_features(df: DataFrame, det: FraudDetector) -> DataFrame:
 def score_entries(df: DataFrame, det: FraudDetector) -> DataFrame:
     """Input columns plus ``Anomaly_Score``, and ``Anomaly`` when a threshold is known."""
     spark = df.sparkSession
-    scored = scaled_features(df, det).withColumn(
+    scored = scaled_features(spread_rows(df), det).withColumn(
         "Anomaly_Score", score_column(spark, det.forest, SCALED)
     ).drop(*SCALED)
     if det.threshold is not None:

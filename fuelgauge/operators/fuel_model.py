@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import clean_double
+from fuelgauge.session import spread_rows
 from fuelgauge.operators.features import PREDICTION_FEATURES, encode_categories, prediction_feature_columns, \
     split_train_test
 
@@ -52,15 +53,22 @@ class FuelModel:
 
 
 def build_pipeline(trees: int = 300, depth: int = 6, rate: float = 0.05, subsample: float = 0.8,
-                   colsample: float = 0.8, seed: int = 42, max_bins: int = 64) -> Pipeline:
+                   colsample: float = 0.8, seed: int = 42, max_bins: int = 64, checkpoint_every: int = 25) -> Pipeline:
+    """Imputer, assembler and boosted trees.
+
+    The running prediction error is checkpointed every ``checkpoint_every`` trees
+    (to the session's checkpoint folder), which bounds the lineage a lost
+    executor has to recompute; a per-level node-id cache is not used, as on
+    these few features it costs more than it saves.
+    """
     imputed = [f"{c}_i" for c in X_COLS]
     return Pipeline(stages=[
         Imputer(inputCols=X_COLS, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="features_vec"),
         GBTRegressor(featuresCol="features_vec", labelCol="label", predictionCol="prediction",
                      maxIter=trees, maxDepth=depth, stepSize=rate / 2.0, subsamplingRate=subsample,
-                     featureSubsetStrategy=str(colsample), seed=seed, maxBins=max_bins, cacheNodeIds=True,
-                     checkpointInterval=10),
+                     featureSubsetStrategy=str(colsample), seed=seed, maxBins=max_bins, cacheNodeIds=False,
+                     checkpointInterval=checkpoint_every),
     ])
 
 
@@ -75,7 +83,7 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, **params) -
     base = df.filter(clean_double("Fuel_Quantity_Liters").isNotNull())
     split = split_train_test(base, test_fraction, seed)
     # MLlib caches the training rows itself; the frame is not cached twice.
-    data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters"))
+    data = spread_rows(model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters")))
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")
     pipeline = build_pipeline(seed=seed, **params).fit(train_df)

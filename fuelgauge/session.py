@@ -86,3 +86,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(out)
     _SHIPPED.add(id(sc))
+
+
+def spread_rows(df, min_partitions: int | None = None):
+    """Spread a batch frame over at least ``min_partitions`` tasks (default: the cores).
+
+    For CPU-heavy per-row work (model training, Python scoring) a table stored as
+    one large file would otherwise be processed by a single task.  Frames that
+    already have enough partitions, and streaming frames, pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelgauge.schema import DOUBLE_COLUMNS, LOG_COLUMNS, LOG_SCHEMA
+from fuelgauge.session import spread_rows
 
 # A comma that is followed by an even number of double quotes up to the end of the line.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -127,10 +128,7 @@ def spread(uploads: DataFrame) -> DataFrame:
     Files are independent and parsing is CPU-bound, so a table stored as one
     large file would otherwise be parsed by a single task.
     """
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() < cores:
-        return uploads.repartition(cores)
-    return uploads
+    return spread_rows(uploads)
 
 
 def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
