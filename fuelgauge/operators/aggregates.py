@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import clean_double, round_half_even, sum_or_zero
 from fuelgauge.operators.cleaning import filter_entries
-from fuelgauge.schema import DOUBLE_COLUMNS, MEASURE_COLUMNS
+from fuelgauge.schema import MEASURE_COLUMNS
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.formatting import format_compact, format_inr, format_measure
-from fuelgauge.functions.scalars import calendar_columns, clean_double, safe_ratio
+from fuelgauge.functions.scalars import clean_double, safe_ratio
 from fuelgauge.operators import aggregates as agg
 from fuelgauge.operators import cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking
-from fuelgauge.operators.selection import exact_percentile
 from fuelgauge.plans.store import job_key, materialize, output_path
-from fuelgauge.schema import ALERT_COLUMNS, ENTRY_COLUMNS, LOG_COLUMNS
+from fuelgauge.schema import ENTRY_COLUMNS
 from fuelgauge.sources import tables
 from fuelgauge.sources.reports import is_complete, write_report
 from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines, spread
@@ -467,9 +466,13 @@ def quote_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     # Without a trip date the calendar inputs default to 1.
     framed = framed.withColumns({c: F.coalesce(F.col(c), F.lit(1.0)) for c in ("x_Month", "x_Day_Of_Week", "x_Quarter")})
     scored = model.pipeline.transform(framed)
+    # A quote needs every input: the trip's own fields, the looked-up state and
+    # department, and a code the model knows for each category.
     complete = F.lit(True)
     for c in fuel_model.X_COLS:
         complete = complete & F.col(c).isNotNull()
+    for c in ["Vehicle_Type", "Fuel_Type", "City", "State", "Department", "Route_Type"]:
+        complete = complete & F.col(c).isNotNull()
     predicted = F.when(complete, F.col("prediction"))
     expected = safe_ratio("Distance_KM", "Mileage_KMPL")
     return scored.select(

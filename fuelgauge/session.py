@@ -38,11 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can read and write, taken from ``spark.checkpoint.dir``.
 
     Models, reports, stream checkpoints and lineage cuts all live below it.  On a
-    cluster this setting names shared storage.  Only when the session names none,
-    as in a local test run, a fresh local folder is made once per Spark context.
+    cluster this setting names shared storage and is required.  Only a local
+    session without it (a test run, a laptop) gets a fresh local folder, made
+    once per Spark context.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(id(sc))
+    if not base and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; executors write models, "
+                           "reports and checkpoints below it")
     if not base:
         base = tempfile.mkdtemp(prefix="fuelgauge-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
@@ -99,5 +103,9 @@ def spread_rows(df, min_partitions: int | None = None):
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        # Hash of the whole row: deterministic on retry and, unlike round-robin,
+        # needs no sort of the rows before the shuffle.
+        from pyspark.sql import functions as F
+
+        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df

@@ -16,12 +16,14 @@ each batch as a snapshot; readers take the newest finished snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import clean_double, sum_or_zero
 from fuelgauge.operators import fraud
-from fuelgauge.plans.store import job_key, output_path
+from fuelgauge.plans.store import output_path
 from fuelgauge.schema import ALERT_COLUMNS, ENTRY_SCHEMA, UPLOAD_SCHEMA
 from fuelgauge.sources import tables
 from fuelgauge.sources.reports import is_complete, path_exists
@@ -39,8 +41,10 @@ def stream_source(spark: SparkSession, base_dir: str, name: str, schema) -> Data
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def _root(spark: SparkSession, base_dir: str, name: str, table: str) -> str:
-    return output_path(spark, "streams", name, job_key(spark, [tables.table_path(base_dir, table)]))
+def stream_folder(spark: SparkSession, base_dir: str, name: str, table: str) -> str:
+    """A stream's folder: keyed by its source path only, so later runs resume its checkpoint."""
+    source = tables.table_path(base_dir, table)
+    return output_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:16])
 
 
 def _run(query) -> None:
@@ -69,7 +73,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: str) -> DataFrame
 
 
 def _aggregate_stream(spark: SparkSession, base_dir: str, name: str, aggregate, schema: str) -> DataFrame:
-    root = _root(spark, base_dir, name, "fuel_entries")
+    root = stream_folder(spark, base_dir, name, "fuel_entries")
     src = stream_source(spark, base_dir, "fuel_entries", ENTRY_SCHEMA)
     query = (
         aggregate(src).writeStream.outputMode("complete")
@@ -106,7 +110,7 @@ def stream_vehicle_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse uploaded files as they arrive; valid rows and quarantined lines go to two tables."""
-    root = _root(spark, base_dir, "ingest_uploads", "fuel_uploads")
+    root = stream_folder(spark, base_dir, "ingest_uploads", "fuel_uploads")
     src = stream_source(spark, base_dir, "fuel_uploads", UPLOAD_SCHEMA)
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -129,7 +133,7 @@ def stream_score_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
     _, model_root = fitted_fraud_detector(spark, base_dir)
     det = fraud.FraudDetector.load(spark, model_root)
-    root = _root(spark, base_dir, "score_entries", "fuel_entries") + "-" + model_root.rsplit("/", 1)[-1]
+    root = stream_folder(spark, base_dir, "score_entries", "fuel_entries") + "-" + model_root.rsplit("/", 1)[-1]
     src = stream_source(spark, base_dir, "fuel_entries", ENTRY_SCHEMA)
     alerts = fraud.score_entries(src, det).filter(F.col("Anomaly") == 1).select(*ALERT_COLUMNS, "loaded_at")
     query = (alerts.writeStream.format("parquet").option("checkpointLocation", root + "/checkpoint")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from fuelgauge.functions import format_compact, format_inr, format_measure, round_half_even, safe_ratio
 
 

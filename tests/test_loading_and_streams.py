@@ -6,11 +6,8 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import functions as F
-
 from fuelgauge.plans import jobs
 from fuelgauge.plans.loading import append_new_uploads
-from fuelgauge.schema import ENTRY_COLUMNS
 from fuelgauge.sources import tables
 from fuelgauge.streaming import jobs as streaming_jobs
 from tests.compare import canon, mismatches
