@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import calendar_columns, clean_double, safe_ratio
-from fuelgauge.operators.lookups import broadcast_if_small
+from fuelgauge.operators.lookups import broadcast_if_small, is_small
 from fuelgauge.schema import CATEGORY_COLUMNS, ENTRY_COLUMNS
 
 
@@ -127,14 +127,19 @@ def encode_categories(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
 
 def attach_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,
                  suffix: str = "_code") -> DataFrame:
-    """Add ``<column>_code`` from a code table; a value the table lacks gets NULL."""
+    """Add ``<column>_code`` from a code table; a value the table lacks gets NULL.
+
+    The code table's size is checked once; when it is small every column's
+    slice is broadcast, otherwise the joins are left to the planner.
+    """
+    small = is_small(codes)
     out = df
     for c in columns:
         table = codes.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").cast("double").alias(f"{c}{suffix}")
         )
         key = F.coalesce(F.col(c), F.lit("nan"))
-        out = out.join(broadcast_if_small(table), key == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
+        out = out.join(F.broadcast(table) if small else table, key == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
     return out
 
 

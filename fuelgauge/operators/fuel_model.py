@@ -77,13 +77,27 @@ def model_frame(df: DataFrame, codes: DataFrame) -> DataFrame:
     return prediction_feature_columns(df, codes)
 
 
-def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, **params) -> tuple[FuelModel, DataFrame, DataFrame]:
-    """Fit on a seeded split of rows with known litres; returns the model and the (train, test) frames."""
+def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path: str | None = None,
+          **params) -> tuple[FuelModel, DataFrame, DataFrame]:
+    """Fit on a seeded split of rows with known litres; returns the model and the (train, test) frames.
+
+    With ``stage_path`` the prepared rows (inputs, label, split) are written there
+    once and training reads them back, so the imputer, the tree metadata and the
+    cached training set do not each re-run the code joins.
+    """
     codes = encode_categories(df).persist()
-    base = df.filter(clean_double("Fuel_Quantity_Liters").isNotNull())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    # Build the inputs in parallel; with a stage path, write enough files that
+    # reading them back is parallel too (each file is one unsplittable piece).
+    base = spread_rows(df.filter(clean_double("Fuel_Quantity_Liters").isNotNull()), 2 * cores)
     split = split_train_test(base, test_fraction, seed)
+    data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters"))
+    if stage_path is not None:
+        data = data.select(*X_COLS, "label", "split")
+        data.write.mode("overwrite").parquet(stage_path)
+        data = df.sparkSession.read.parquet(stage_path)
     # MLlib caches the training rows itself; the frame is not cached twice.
-    data = spread_rows(model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters")))
+    data = spread_rows(data)
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")
     pipeline = build_pipeline(seed=seed, **params).fit(train_df)

@@ -422,7 +422,8 @@ def fitted_fuel_model(spark: SparkSession, base_dir: str) -> tuple[fuel_model.Fu
         return fuel_model.FuelModel.load(spark, root), root
     fe = _entries(spark, base_dir)
     params = {k: v for k, v in FUEL_PARAMS.items() if k != "seed"}
-    model, train_df, test_df = fuel_model.train(fe, 0.2, FUEL_PARAMS["seed"], **params)
+    model, train_df, test_df = fuel_model.train(fe, 0.2, FUEL_PARAMS["seed"], stage_path=root + "/training_rows",
+                                                **params)
     model.save(root)
     model = fuel_model.FuelModel.load(spark, root)
     fuel_model.top_importances(model, spark, 10).coalesce(1).write.mode("overwrite").parquet(root + "/importances")
