@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fuelgauge.functions.scalars import clean_double, round_half_even, sum_or_zero
 from fuelgauge.operators.cleaning import filter_entries
 from fuelgauge.schema import MEASURE_COLUMNS
+from fuelgauge.session import spread_rows
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -176,30 +177,34 @@ def fuel_type_mix(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, digits: int = 2) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, in long form.
 
-    One aggregate computes the co-moments of all pairs; a pair with fewer than
-    two complete rows, or a constant side, gives NULL.
+    One aggregate computes the co-moments of every pair with Spark's
+    numerically stable ``regr_*`` functions, which skip rows where either side
+    is missing (NaN counts as missing).  A pair with a constant side or fewer
+    than two complete rows has a zero moment and gives NULL.  The diagonal
+    needs only each column's own moment.
     """
     cols = list(columns)
+    values = spread_rows(df.select(*[clean_double(c).alias(c) for c in cols]))
     aggs = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = clean_double(a), clean_double(b)
-            both = x.isNotNull() & y.isNotNull()
-            xv, yv = F.when(both, x), F.when(both, y)
+        aggs.append(F.regr_sxx(F.col(a), F.col(a)).alias(f"sxx|{a}|{a}"))
+        for b in cols[i + 1:]:
             aggs += [
-                F.count_if(both).alias(f"n|{a}|{b}"),
-                F.regr_sxy(yv, xv).alias(f"sxy|{a}|{b}"),
-                F.regr_sxx(yv, xv).alias(f"sxx|{a}|{b}"),
-                F.regr_syy(yv, xv).alias(f"syy|{a}|{b}"),
+                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy|{a}|{b}"),
+                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx|{a}|{b}"),
+                F.regr_syy(F.col(b), F.col(a)).alias(f"syy|{a}|{b}"),
             ]
-    moments = df.agg(*aggs)
+    moments = values.agg(*aggs)
     corr_cols = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = (a, b) if i <= j else (b, a)
-            n, sxy = F.col(f"`n|{lo}|{hi}`"), F.col(f"`sxy|{lo}|{hi}`")
-            sxx, syy = F.col(f"`sxx|{lo}|{hi}`"), F.col(f"`syy|{lo}|{hi}`")
-            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+            if i == j:
+                own = F.col(f"`sxx|{a}|{a}`")
+                r = F.when(own > 0, F.lit(1.0))
+            else:
+                lo, hi = (a, b) if i < j else (b, a)
+                sxy, sxx, syy = (F.col(f"`{m}|{lo}|{hi}`") for m in ("sxy", "sxx", "syy"))
+                r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
             corr_cols.append(round_half_even(r, digits).alias(f"{a}|{b}"))
     wide = moments.select(*corr_cols)
     long = wide.unpivot([], [f"`{a}|{b}`" for a in cols for b in cols], "pair", "corr")
