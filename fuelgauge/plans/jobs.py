@@ -330,7 +330,8 @@ def detect_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
     alerts = fraud.alert_report(scored)
     if not is_complete(spark, root + "/alerts"):
         write_report(alerts, root + "/alerts", [F.desc("Anomaly_Score"), "Date", "Vehicle_ID"])
-    if not is_complete(spark, root + "/precision_recall"):
+    labelled = scored.filter(F.col("Is_Fraud").isNotNull()).limit(1).count() > 0
+    if labelled and not is_complete(spark, root + "/precision_recall"):
         metrics.precision_recall(scored).write.mode("overwrite").parquet(root + "/precision_recall")
     return alerts
 

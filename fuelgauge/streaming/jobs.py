@@ -27,7 +27,7 @@ from fuelgauge.plans.store import output_path
 from fuelgauge.schema import ALERT_COLUMNS, ENTRY_SCHEMA, UPLOAD_SCHEMA
 from fuelgauge.sources import tables
 from fuelgauge.sources.reports import is_complete, path_exists
-from fuelgauge.sources.uploads import checked_lines, parsed_rows, rejected_lines
+from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
@@ -123,7 +123,7 @@ def stream_ingest_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
              .trigger(availableNow=True).start())
     _run(query)
     if path_exists(spark, root + "/parsed"):
-        return spark.read.parquet(root + "/parsed").drop("epoch")
+        return spark.read.schema(PARSED_SCHEMA).parquet(root + "/parsed").drop("epoch")
     return parsed_rows(checked_lines(spark.createDataFrame([], UPLOAD_SCHEMA)))
 
 
@@ -139,4 +139,4 @@ def stream_score_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     query = (alerts.writeStream.format("parquet").option("checkpointLocation", root + "/checkpoint")
              .option("path", root + "/alerts").outputMode("append").trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(root + "/alerts")
+    return spark.read.schema(alerts.schema).parquet(root + "/alerts")
