@@ -1,5 +1,6 @@
-"""A seven-row fuel log with the awkward cases: a duplicate, an empty month, one
-vehicle with two types, both planted fraud kinds, zero km and a missing value."""
+"""A seven-row fuel log, made up for the tests, with the awkward cases: a
+duplicate, an empty month, one vehicle with two types, both planted fraud kinds,
+zero km and a missing value."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 from fuelgauge.plans import jobs
-from fuelgauge.plans.loading import append_new_uploads
+from fuelgauge.plans.loading import append_new_uploads, committed_rows
 from fuelgauge.sources import tables
 from fuelgauge.streaming import jobs as streaming_jobs
 from tests.compare import canon, mismatches
@@ -34,13 +34,14 @@ def test_load_new_uploads_is_idempotent(spark, small_dir):
 
 
 def test_restart_after_stop_before_ledger(spark, small_dir):
-    # A stop after the rows were written but before the ledger was: the rerun
-    # rewrites those uploads' partitions and adds no copies.
+    # A stop after the rows were written but before the ledger was: the written
+    # batch is not visible, and the rerun loads those uploads exactly once.
     log, uploads = tables.fuel_entries(spark, small_dir), tables.fuel_uploads(spark, small_dir)
     root = tempfile.mkdtemp(prefix="load-")
     n = append_new_uploads(spark, log, uploads, root).count()
     stopped = tempfile.mkdtemp(prefix="load-")
     shutil.copytree(os.path.join(root, "appended"), os.path.join(stopped, "appended"))
+    assert committed_rows(spark, stopped).count() == 0
     assert append_new_uploads(spark, log, uploads, stopped).count() == n
 
 
