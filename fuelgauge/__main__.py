@@ -1,7 +1,7 @@
 """Run one job over a fleet folder from the command line.
 
     python -m fuelgauge rank_vehicles /data/fleet --out /data/out/ranking --format csv
-    spark-submit --py-files fuelgauge.zip -m fuelgauge detect_fraud hdfs:///fleet --out hdfs:///alerts
+    spark-submit --py-files fuelgauge.zip fuelgauge/__main__.py detect_fraud hdfs:///fleet --out hdfs:///alerts
 
 Without ``--out`` the first rows are printed.  Jobs are those of
 ``fuelgauge.plans.jobs`` and ``fuelgauge.streaming.jobs``.
@@ -26,7 +26,8 @@ def available() -> dict:
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
                 returns = str(getattr(fn, "__annotations__", {}).get("return", ""))
-                if code is not None and code.co_varnames[:2] == ("spark", "base_dir") and returns.endswith("DataFrame"):
+                required = code.co_argcount - len(fn.__defaults__ or ()) if code is not None else -1
+                if required == 2 and code.co_varnames[:2] == ("spark", "base_dir") and returns.endswith("DataFrame"):
                     out[name] = fn
     return out
 
