@@ -608,19 +608,24 @@ def load_new_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch reports
 
 def build_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Materialize model, alerts, forecast and ranking; existing outputs are kept, so a rerun resumes."""
+    """Materialize model, alerts, forecast and ranking; existing outputs are kept, so a rerun resumes.
+
+    One row per output: its folder and whether it is complete.  The fuel model
+    counts as complete once its holdout evaluation, written last, exists.
+    """
     out = []
     _, fuel_root = fitted_fuel_model(spark, base_dir)
-    out.append(("fuel_model", fuel_root + "/pipeline"))
+    out.append(("fuel_model", fuel_root, fuel_root + "/evaluation"))
     _, fraud_root = fitted_fraud_detector(spark, base_dir)
     detect_fraud(spark, base_dir)
-    out.append(("fraud_alerts", fraud_root + "/alerts"))
+    out.append(("fraud_alerts", fraud_root + "/alerts", fraud_root + "/alerts"))
     forecast_cost(spark, base_dir)
-    out.append(("monthly_forecast", output_path(spark, "reports", "monthly_forecast",
-                                                job_key(spark, [_entries_path(base_dir)], months=12))))
+    forecast_path = output_path(spark, "reports", "monthly_forecast", job_key(spark, [_entries_path(base_dir)], months=12))
+    out.append(("monthly_forecast", forecast_path, forecast_path))
     rank_vehicles(spark, base_dir)
-    out.append(("vehicle_ranking", _ranking_path(spark, base_dir, "vehicle_ranking")))
-    rows = [(name, path, bool(is_complete(spark, path))) for name, path in out]
+    ranking_path = _ranking_path(spark, base_dir, "vehicle_ranking")
+    out.append(("vehicle_ranking", ranking_path, ranking_path))
+    rows = [(name, path, bool(is_complete(spark, marker))) for name, path, marker in out]
     return spark.createDataFrame(rows, "report string, path string, complete boolean")
 
 
