@@ -73,12 +73,16 @@ def anomaly_features(df: DataFrame, means: DataFrame | None = None) -> DataFrame
     return cols.withColumn("features", F.array(*[F.col(c) for c in fnames])).drop(*fnames)
 
 
-def feature_moments(df: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]]:
-    """Mean and population standard deviation of each column, from one aggregate."""
-    row = df.agg(*[
+def feature_moments(df: DataFrame, columns: Sequence[str], with_count: bool = False):
+    """Mean and population standard deviation of each column, from one aggregate.
+
+    With ``with_count`` the row count from the same pass is returned as well.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("__n"), *[
         a for c in columns for a in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))
     ]).first()
-    return [(row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in columns]
+    moments = [(row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in columns]
+    return (moments, int(row["__n"])) if with_count else moments
 
 
 def standardize_column(c: str | Column, mean: float, std: float) -> Column:

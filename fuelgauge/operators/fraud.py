@@ -96,12 +96,12 @@ def fit_detector(df: DataFrame, n_trees: int = 200, sample_size: int = 256, seed
     means = means_df.toPandas()
     det = FraudDetector(means, [], None, None, contamination)
     feats = anomaly_feature_columns(df, _means_frame(df.sparkSession, det))
-    det.moments = feature_moments(feats, FEATURES)
+    det.moments, n_rows = feature_moments(feats, FEATURES, with_count=True)
     raw = [c for c in df.columns]
     scaled = feats.select(*raw, *[standardize_column(f, m, s).alias(z)
                                   for z, f, (m, s) in zip(SCALED, FEATURES, det.moments)])
     det.forest = fit_isolation_forest(scaled, SCALED, n_trees=n_trees, sample_size=sample_size, seed=seed,
-                                      hash_cols=raw)
+                                      hash_cols=raw, n_rows=n_rows)
     return det
 
 

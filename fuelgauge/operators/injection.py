@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelgauge.operators.features import unit_hash
-from fuelgauge.operators.selection import kth_smallest
+from fuelgauge.operators.selection import kth_smallest, value_stats
 from fuelgauge.schema import LOG_COLUMNS
 
 KINDS = ["high_bill", "low_km", "duplicate"]
@@ -29,12 +29,13 @@ def inject_anomalies(clean: DataFrame, rate: float = 0.05, seed: int = 42) -> Da
         "__u": F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1 << 53)).cast("double"),
         "__f": unit_hash(clean, seed + 1, cols),
     })
-    n = hashed.count()
+    stats = value_stats(hashed, "__u")
+    n = stats["n"]
     k = int(round(rate * n))
     kind = F.lit(None).cast("string")
     if k > 0:
         bounds = [max(1, int(round(k * (i + 1) / 3.0))) for i in range(3)]
-        cuts = kth_smallest(hashed, "__u", [b - 1 for b in bounds])
+        cuts = kth_smallest(hashed, "__u", [b - 1 for b in bounds], stats)
         kind = (
             F.when(F.col("__u") <= cuts[0], "high_bill")
             .when(F.col("__u") <= cuts[1], "low_km")
