@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
-            writer = writer.option("header", True)
+            writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                      .option("ignoreTrailingWhiteSpace", False))
         writer.format(args.format).save(args.out)
     else:
         result.show(args.rows, truncate=False)

@@ -38,7 +38,9 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Keep text exactly as stored: the CSV writer trims blanks unless told not to.
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
 

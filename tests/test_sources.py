@@ -40,3 +40,12 @@ def test_select_and_fill(spark):
     assert out.columns == ["Date", "Vehicle"]
     filled = cleaning.fill_missing(df, ["Maintenance_Cost_INR"])
     assert filled.filter(F.col("Maintenance_Cost_INR").isNull()).count() == 0
+
+
+def test_report_keeps_blanks(spark):
+    # Made-up values with the leading and trailing blanks real logs carry.
+    df = spark.createDataFrame([(" Kavrin", 1), ("Kavrin ", 2), ("diesel", 3)], "City string, n int")
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "blanks")
+    write_report(df, path, ["n"])
+    back = read_report(spark, [path], df.schema, ["n"])
+    assert [r["City"] for r in back.collect()] == [" Kavrin", "Kavrin ", "diesel"]
