@@ -7,14 +7,16 @@ alert threshold.  ``save``/``load`` keep them as small Parquet tables.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgauge.operators.features import ANOMALY_FEATURES, anomaly_feature_columns, feature_moments, \
-    fuel_type_mean_prices, standardize_column
+from fuelgauge.functions.scalars import clean_double
+from fuelgauge.operators.features import ANOMALY_FEATURES, anomaly_feature_columns, consumption_features, \
+    standardize_column
 from fuelgauge.operators.isolation_forest import IsolationForest, fit_isolation_forest, forest_from_nodes, \
     score_column
 from fuelgauge.operators.selection import exact_percentile
@@ -89,14 +91,49 @@ def score_entries(df: DataFrame, det: FraudDetector) -> DataFrame:
     return scored
 
 
+def fit_statistics(df: DataFrame) -> tuple[pd.DataFrame, list[tuple[float, float]], int]:
+    """Fuel-type mean prices, per-feature (mean, population std) and the row count, in one pass.
+
+    One aggregate per stored fuel type gives each feature's count, mean and
+    population variance; the driver pools the (few) type rows with the parallel
+    variance formula.  The price deviation needs no second pass: within each
+    type the deviations of the known prices sum to zero and every other row
+    counts as 0, so its mean is 0 and its variance is the pooled within-type
+    price variance.
+    """
+    price = clean_double("Fuel_Price_Per_Liter_INR")
+    direct = {f"f{i}": F.coalesce(clean_double(c), F.lit(0.0))
+              for i, c in enumerate(ANOMALY_FEATURES) if c != "Price_Deviation"}
+    rows = (
+        consumption_features(df).withColumns(direct).groupBy("Fuel_Type").agg(
+            F.count(F.lit(1)).alias("n"), F.count(price).alias("np"),
+            F.avg(price).alias("mp"), F.var_pop(price).alias("vp"),
+            *[a for f in direct for a in (F.avg(f).alias(f"m_{f}"), F.var_pop(f).alias(f"v_{f}"))],
+        ).collect()
+    )
+    total = sum(r["n"] for r in rows)
+    moments = []
+    for i, name in enumerate(ANOMALY_FEATURES):
+        f = f"f{i}"
+        if name == "Price_Deviation":
+            within = sum(r["np"] * r["vp"] for r in rows if r["Fuel_Type"] is not None and r["np"])
+            moments.append((0.0, math.sqrt(within / total) if total else 0.0))
+            continue
+        mean = sum(r["n"] * r[f"m_{f}"] for r in rows) / total if total else 0.0
+        m2 = sum(r["n"] * (r[f"v_{f}"] + (r[f"m_{f}"] - mean) ** 2) for r in rows)
+        moments.append((mean, math.sqrt(m2 / total) if total else 0.0))
+    means = pd.DataFrame(
+        [(r["Fuel_Type"], r["mp"]) for r in rows if r["Fuel_Type"] is not None],
+        columns=["Fuel_Type", "Mean_Price"])
+    return means, moments, total
+
+
 def fit_detector(df: DataFrame, n_trees: int = 200, sample_size: int = 256, seed: int = 42,
                  contamination: float = 0.05) -> FraudDetector:
     """Fit fuel-type means, scaler and forest on ``df``; the threshold is set by ``set_threshold``."""
-    means_df = fuel_type_mean_prices(df)
-    means = means_df.toPandas()
-    det = FraudDetector(means, [], None, None, contamination)
+    means, moments, n_rows = fit_statistics(df)
+    det = FraudDetector(means, moments, None, None, contamination)
     feats = anomaly_feature_columns(df, _means_frame(df.sparkSession, det))
-    det.moments, n_rows = feature_moments(feats, FEATURES, with_count=True)
     raw = [c for c in df.columns]
     scaled = feats.select(*raw, *[standardize_column(f, m, s).alias(z)
                                   for z, f, (m, s) in zip(SCALED, FEATURES, det.moments)])
