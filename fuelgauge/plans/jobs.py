@@ -89,8 +89,11 @@ def anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries with the eight features standardized; the scaler is saved for later batches."""
-    feats = features.anomaly_features(_entries(spark, base_dir))
-    out, moments = features.standardize(feats, "features", "scaled")
+    fe = _entries(spark, base_dir)
+    # Mean prices and feature moments come from one grouped pass over the log.
+    means, moments, _ = fraud.fit_statistics(fe)
+    means_df = spark.createDataFrame(means, "Fuel_Type string, Mean_Price double")
+    out, moments = features.standardize(features.anomaly_features(fe, means_df), "features", "scaled", moments)
     key = job_key(spark, [_entries_path(base_dir)], step="scaler")
     path = output_path(spark, "models", "anomaly_scaler", key)
     if not is_complete(spark, path):
