@@ -51,3 +51,13 @@ def test_backtest_months(spark, small_dir):
         if r["Actual_Cost_INR"]:
             want = abs(r["Forecasted_Cost_INR"] - r["Actual_Cost_INR"]) / r["Actual_Cost_INR"]
             assert math.isclose(r["Abs_Pct_Error"], want, rel_tol=1e-12)
+
+
+def test_holdout_rows_match_evaluation(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(jobs.FUEL_PARAMS, "trees", 5)
+    evaluation = jobs.train_fuel_model(spark, small_dir).first()
+    holdout = jobs.fuel_model_holdout(spark, small_dir)
+    assert holdout.count() == evaluation["n_test"]
+    got = holdout.filter("Predicted_Fuel_L IS NOT NULL").selectExpr(
+        "sqrt(avg(pow(Fuel_Quantity_Liters - Predicted_Fuel_L, 2)))").first()[0]
+    assert math.isclose(got, evaluation["rmse"], rel_tol=1e-9)
