@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelgauge.operators.lookups import broadcast_if_small
 from fuelgauge.session import shared_dir
 
 SEPARATOR = "\u001f"
@@ -100,7 +101,8 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full", id_name), 64 - ORDER_BITS)
 
     # Where the partial epoch ends: first the bucket of the order that holds the end, then the document in it.
-    ordered = (slim.join(planned.where("rest > 0"), names).withColumn("order", order("__id"))
+    # A leaf may hold any share of the documents, so the leaves' small table is sent to them where its size allows.
+    ordered = (slim.join(broadcast_if_small(planned.where("rest > 0")), names).withColumn("order", order("__id"))
                .withColumn("bucket", F.shiftright("order", ORDER_BITS - BUCKET_BITS)))
     running = Window.partitionBy(*names).orderBy("bucket")
     ends = (ordered.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("in_bucket"))
@@ -111,8 +113,8 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
     cuts = (ordered.join(ends, [*names, "bucket"])
             .withColumn("end", F.col("start") + F.sum("tokens").over(within)).where("end > rest")
             .groupBy(*names).agg(F.min(F.struct("order", "__id")).alias("cut")))
-    plan = planned.join(cuts, names, "left")
-    keyed = docs.select("*", *places).join(plan, names)
+    plan = planned.join(cuts, names, "left").checkpoint()
+    keyed = docs.select("*", *places).join(broadcast_if_small(plan), names)
     partial = (F.col("rest") > 0) & F.coalesce(
         F.struct(order(id_col).alias("order"), F.col(id_col).alias("__id")) < F.col("cut"), F.lit(True))
     taken = keyed.withColumn("__times", F.col("full") + partial.cast("int")).where("__times > 0")
