@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import calendar_columns, clean_double, safe_ratio
-from fuelgauge.operators.lookups import broadcast_if_small, is_small
+from fuelgauge.operators.lookups import broadcast_if_small, is_small, pin_if_small
 from fuelgauge.schema import CATEGORY_COLUMNS, ENTRY_COLUMNS
 
 
@@ -44,9 +44,11 @@ def price_deviation(df: DataFrame, means: DataFrame | None = None, by: str = "Fu
     handful of fuel types does not funnel the whole table into a handful of tasks.
     """
     if means is None:
-        means = fuel_type_mean_prices(df, by)
+        means = pin_if_small(fuel_type_mean_prices(df, by))
+    else:
+        means = broadcast_if_small(means)
     m = means.select(F.col(by).alias("__type"), "Mean_Price")
-    joined = df.join(broadcast_if_small(m), df[by] == F.col("__type"), "left")
+    joined = df.join(m, df[by] == F.col("__type"), "left")
     return joined.withColumn(
         "Price_Deviation", clean_double("Fuel_Price_Per_Liter_INR") - F.col("Mean_Price")
     ).drop("__type", "Mean_Price")

@@ -108,7 +108,9 @@ def fit_statistics(df: DataFrame) -> tuple[pd.DataFrame, list[tuple[float, float
         consumption_features(df).withColumns(direct).groupBy("Fuel_Type").agg(
             F.count(F.lit(1)).alias("n"), F.count(price).alias("np"),
             F.avg(price).alias("mp"), F.var_pop(price).alias("vp"),
-            *[a for f in direct for a in (F.avg(f).alias(f"m_{f}"), F.var_pop(f).alias(f"v_{f}"))],
+            F.min(price).alias("lp"), F.max(price).alias("hp"),
+            *[a for f in direct for a in (F.avg(f).alias(f"m_{f}"), F.var_pop(f).alias(f"v_{f}"),
+                                          F.min(f).alias(f"l_{f}"), F.max(f).alias(f"h_{f}"))],
         ).collect()
     )
     total = sum(r["n"] for r in rows)
@@ -116,9 +118,12 @@ def fit_statistics(df: DataFrame) -> tuple[pd.DataFrame, list[tuple[float, float
     for i, name in enumerate(ANOMALY_FEATURES):
         f = f"f{i}"
         if name == "Price_Deviation":
-            within = sum(r["np"] * r["vp"] for r in rows if r["Fuel_Type"] is not None and r["np"])
+            within = sum(r["np"] * r["vp"] for r in rows if r["Fuel_Type"] is not None and r["np"] and r["lp"] != r["hp"])
             moments.append((0.0, math.sqrt(within / total) if total else 0.0))
             continue
+        if rows and min(r[f"l_{f}"] for r in rows) == max(r[f"h_{f}"] for r in rows):
+            moments.append((rows[0][f"l_{f}"], 0.0))  # a constant, which pooled means would miss by rounding
+            continue
         mean = sum(r["n"] * r[f"m_{f}"] for r in rows) / total if total else 0.0
         m2 = sum(r["n"] * (r[f"v_{f}"] + (r[f"m_{f}"] - mean) ** 2) for r in rows)
         moments.append((mean, math.sqrt(m2 / total) if total else 0.0))

@@ -78,12 +78,16 @@ def model_frame(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path: str | None = None,
-          **params) -> tuple[FuelModel, DataFrame, DataFrame]:
+          rows_per_partition: int = 50_000, **params) -> tuple[FuelModel, DataFrame, DataFrame]:
     """Fit on a seeded split of rows with known litres; returns the model and the (train, test) frames.
 
     With ``stage_path`` the prepared rows (inputs, label, split) are written there
     once and training reads them back, so the imputer, the tree metadata and the
     cached training set do not each re-run the code joins.
+
+    MLlib draws its row samples by partition, so the rows are dealt out by a content hash into
+    ``rows_per_partition``-sized partitions and sorted there: the model follows the data and the
+    seed, not the cluster.
     """
     codes = encode_categories(df).persist()
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -97,7 +101,8 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path:
         data.write.mode("overwrite").parquet(stage_path)
         data = df.sparkSession.read.parquet(stage_path)
     # MLlib caches the training rows itself; the frame is not cached twice.
-    data = spread_rows(data)
+    parts = max(4, -(-data.count() // rows_per_partition))
+    data = data.repartition(parts, F.xxhash64(*data.columns)).sortWithinPartitions(*data.columns)
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")
     pipeline = build_pipeline(seed=seed, **params).fit(train_df)

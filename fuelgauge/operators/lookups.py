@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelgauge.session import shared_dir
+
 # A lookup side is broadcast only when its row count is at most this.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -19,6 +21,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def pin_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute a lookup side once, keep it on shared storage and broadcast it if its size allows."""
+    shared_dir(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(), max_rows)
+
+
 def attach_state(df: DataFrame, city_states: DataFrame) -> DataFrame:
     """Add ``Lookup_State``: the state of the lookup row whose City equals the entry's exactly."""
     dim = city_states.select(F.col("City").alias("__city"), F.col("State").alias("Lookup_State"))
@@ -35,20 +43,21 @@ def _first_by_order(value: str):
     ))
 
 
-def fill_trip_attributes(trips: DataFrame, history: DataFrame) -> DataFrame:
+def fill_trip_attributes(trips: DataFrame, history: DataFrame, known_only: bool = False) -> DataFrame:
     """Trip columns plus ``State`` and ``Department`` taken from the fuel log.
 
     State is that of the city's first log row; Department that of the log's first
-    row.  Both are min-of-struct aggregates with partial aggregation, so a city
+    row; with ``known_only`` rows without that value are passed over, so one missing value
+    early in the log does not void every trip.  Both are min-of-struct aggregates with partial aggregation, so a city
     holding most rows is reduced inside each task before the shuffle.
     """
     first_state = (
-        history.filter(F.col("City").isNotNull())
+        history.filter(F.col("City").isNotNull() & (F.col("State").isNotNull() | F.lit(not known_only)))
         .groupBy(F.col("City").alias("__city"))
         .agg(_first_by_order("State").alias("first"))
         .select("__city", F.col("first.v").alias("State"))
     )
-    first_dept = history.agg(_first_by_order("Department").alias("first")).select(
+    first_dept = history.filter(F.col("Department").isNotNull() | F.lit(not known_only)).agg(_first_by_order("Department").alias("first")).select(
         F.col("first.v").alias("Department")
     ).first()
     department = first_dept["Department"] if first_dept is not None else None

@@ -9,7 +9,7 @@ input's fingerprint, so the dashboard's many views reuse one fit.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.formatting import format_compact, format_inr, format_measure
@@ -17,7 +17,7 @@ from fuelgauge.functions.scalars import clean_double, safe_ratio
 from fuelgauge.operators import aggregates as agg
 from fuelgauge.operators import cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking
 from fuelgauge.plans.store import job_key, materialize, output_path
-from fuelgauge.schema import ENTRY_COLUMNS
+from fuelgauge.schema import ENTRY_COLUMNS, LOG_COLUMNS
 from fuelgauge.sources import tables
 from fuelgauge.sources.reports import is_complete, write_report
 from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines, spread
@@ -112,7 +112,7 @@ def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 def prediction_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries with known litres plus the 13-input array and the litres label."""
     fe = _entries(spark, base_dir)
-    return features.prediction_features(fe, features.encode_categories(fe))
+    return features.prediction_features(fe, encode_categories(spark, base_dir))
 
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -466,7 +466,8 @@ def predict_fuel_use(spark: SparkSession, base_dir: str) -> DataFrame:
 def quote_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each requested trip with predicted litres, expected litres and estimated cost."""
     model, _ = fitted_fuel_model(spark, base_dir)
-    trips = lookups.fill_trip_attributes(tables.trip_requests(spark, base_dir), _entries(spark, base_dir))
+    trips = lookups.fill_trip_attributes(tables.trip_requests(spark, base_dir), _entries(spark, base_dir),
+                                         known_only=True)
     framed = fuel_model.model_frame(trips.withColumn("Date", F.col("Trip_Date")), model.codes)
     # Without a trip date the calendar inputs default to 1.
     framed = framed.withColumns({c: F.coalesce(F.col(c), F.lit(1.0)) for c in ("x_Month", "x_Day_Of_Week", "x_Quarter")})
@@ -633,14 +634,42 @@ def build_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reload_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reload the saved alert, forecast and ranking reports and re-sort them for display.
-
-    Returns one row per report with its location and row count; the reports are
-    built first when no location holds them.
-    """
-    from fuelgauge.plans.loading import reload_reports
-
-    return reload_reports(spark, base_dir)
+    """The rows of the saved alert, forecast and ranking reports, in display order; nothing is computed again."""
+    from fuelgauge.plans.loading import show_reports
+
+    log = [_entries_path(base_dir)]
+    return show_reports(spark, {
+        "alerts": [output_path(spark, "models", "fraud", job_key(spark, log, **FRAUD_PARAMS)) + "/alerts"],
+        "forecast": [output_path(spark, "reports", "monthly_forecast", job_key(spark, log, months=12))],
+        "ranking": [_ranking_path(spark, base_dir, "vehicle_type_ranking"), _ranking_path(spark, base_dir, "vehicle_ranking")],
+    })
+
+
+def vehicle_type_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles logged under more than one vehicle type, with the entries under each."""
+    pairs = (_entries(spark, base_dir).filter(F.col("Vehicle_Type").isNotNull())
+             .groupBy("Vehicle_ID", "Vehicle_Type").agg(F.count(F.lit(1)).alias("Entries")))
+    # One row per pair is left, so the window holds a vehicle's few types.
+    types = F.count(F.lit(1)).over(Window.partitionBy("Vehicle_ID"))
+    return pairs.withColumn("types", types).filter(F.col("types") > 1).drop("types")
+
+
+def driver_fraud_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per driver: entries, fraud alerts, their share, and litres beyond what the distance explains."""
+    litres, km, mileage = (clean_double(c) for c in ("Fuel_Quantity_Liters", "Distance_KM", "Mileage_KMPL"))
+    excess = litres - km / F.when(mileage != 0, mileage)
+    return (_scored(spark, base_dir).filter(F.col("Driver_ID").isNotNull()).groupBy("Driver_ID").agg(
+        F.count(F.lit(1)).alias("Entries"), F.count_if(F.col("Anomaly") == 1).alias("Alerts"),
+        F.coalesce(F.sum(excess), F.lit(0.0)).alias("Fuel_Excess_L"))
+        .select("Driver_ID", "Entries", "Alerts", (F.col("Alerts") / F.col("Entries")).alias("Alert_Share"), "Fuel_Excess_L"))
+
+
+def find_duplicate_bills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills that the log holds more than once after loading new uploads, and what they overcharge."""
+    bill = [c for c in LOG_COLUMNS if c != "Is_Fraud"]
+    return (load_new_uploads(spark, base_dir).groupBy(*bill)
+            .agg(F.count(F.lit(1)).alias("Copies"), F.countDistinct("upload_id").alias("Uploads")).filter(F.col("Copies") > 1)
+            .withColumn("Overbilled_INR", (F.col("Copies") - 1) * F.col("Total_Fuel_Cost_INR")))
 
 
 # ---------------------------------------------------------------- model quality views

@@ -29,6 +29,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` that hold a finished Spark write."""
+    fs, hpath = _jvm_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return [n for n in names if is_complete(spark, f"{path}/{n}")]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written in this run."""
+    fs, hpath = _jvm_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), fmt: str = "csv") -> None:
     """Overwrite a report.  CSV gets a header; rows are written in ``order_by`` order.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fuelgauge.operators.lookups import pin_if_small
+from fuelgauge.schema import LOG_SCHEMA
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -34,26 +38,32 @@ def city_states(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "city_states")
 
 
-def read_fuel_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered fuel-log CSV files, binding columns by header name.
+def read_fuel_log(spark: SparkSession, path: str | list[str], max_columns: int = 64) -> DataFrame:
+    """Read fuel-log CSV files with a header line each as one typed log.
 
-    Every column is read as text and cast by name, so files whose columns come
-    in another order load correctly (a positional schema would silently swap
-    them).  A file without ``Is_Fraud`` gets NULL labels; extra columns are dropped.
+    Every file's columns are bound by its own header, so files may order them
+    differently, lack ``Is_Fraud`` or hold extra columns (at most ``max_columns`` in
+    all).  Empty text, ``N/A`` and NaN come back as NULL; other text is kept as it is,
+    line breaks inside quotes included.  A value that is not of its column's type is NULL.
     """
-    from pyspark.sql import functions as F
-
-    from fuelgauge.schema import LOG_SCHEMA
-
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    cols = []
-    for field in LOG_SCHEMA.fields:
-        if field.name in raw.columns:
-            src = F.col(f"`{field.name}`")
-            if field.name == "Date":
-                cols.append(F.try_to_date(src, "yyyy-MM-dd").alias("Date"))
-            else:
-                cols.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    fields = [f"c{i}" for i in range(max_columns)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in fields))
+           .options(header=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                    ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
+           .csv(path).select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+    names = F.transform("values", lambda c: F.regexp_replace(c, "^\ufeff", ""))
+    marked = raw.withColumn("is_header", F.array_contains(names, "Date") & F.array_contains(names, "Vehicle_ID"))
+    marked = marked.withColumn("is_header", F.coalesce("is_header", F.lit(False)))
+    headers = marked.where("is_header").groupBy("file").agg(F.min(names).alias("names"))
+    rows = marked.where("not is_header").join(pin_if_small(headers), "file")
+
+    def column(field) -> Column:
+        at = F.array_position("names", field.name).cast("int")
+        value = F.when(at > 0, F.get("values", at - 1))
+        text = F.when(~value.isin("", "N/A"), value)
+        typed = F.try_to_date(text, "yyyy-MM-dd") if field.name == "Date" else text.try_cast(field.dataType)
+        if field.dataType.typeName() == "double":
+            typed = F.when(~F.isnan(typed), typed)
+        return typed.alias(field.name)
+
+    return rows.select(*[column(f) for f in LOG_SCHEMA.fields])

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from fuelgauge.schema import DOUBLE_COLUMNS, LOG_COLUMNS, LOG_SCHEMA
 from fuelgauge.session import spread_rows
 
-# A comma that is followed by an even number of double quotes up to the end of the line.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a quoted line is cut: the ASCII unit separator, which CSV files do not hold.
+CUT = "\x1f"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 NULL_TOKENS = ["", "N/A"]
@@ -41,7 +41,11 @@ REJECT_COLUMNS = ["upload_id", "line_no", "raw_text", "reason"]
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line; a field wrapped in double quotes loses them and ``""`` becomes ``"``."""
-    parts = F.split(line, FIELD_SPLIT, -1)
+    # A comma separates fields when an even number of quotes follows it.  Cutting the line at its
+    # quotes gives the stretches where that holds, in time proportional to its length.
+    quoted = F.split(line, '"', -1)
+    marked = F.transform(quoted, lambda s, i: F.when((F.size(quoted) - 1 - i) % 2 == 0, F.translate(s, ",", CUT)).otherwise(s))
+    parts = F.when(F.contains(line, F.lit('"')), F.split(F.array_join(marked, '"'), CUT, -1)).otherwise(F.split(line, ",", -1))
     return F.transform(
         parts,
         lambda f: F.when(
@@ -108,7 +112,9 @@ def checked_lines(uploads: DataFrame) -> DataFrame:
     lines = upload_lines(uploads).withColumn("__fields", split_fields(F.col("raw_text")))
     bound = lines.select("upload_id", "line_no", "raw_text", "__header", "__fields",
                          *[_bind(c).alias(f"s_{c}") for c in LOG_COLUMNS])
-    return bound.withColumn("reason", _reason())
+    # Later steps need the raw text of rejected lines only.
+    return bound.withColumn("reason", _reason()).drop("__header", "__fields").withColumn(
+        "raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
 
 
 def parsed_rows(checked: DataFrame) -> DataFrame:

@@ -26,11 +26,15 @@ from fuelgauge.operators import fraud
 from fuelgauge.plans.store import output_path
 from fuelgauge.schema import ALERT_COLUMNS, ENTRY_SCHEMA, UPLOAD_SCHEMA
 from fuelgauge.sources import tables
-from fuelgauge.sources.reports import is_complete, path_exists
+from fuelgauge.sources.reports import is_complete, path_exists, remove_folder
 from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+FILES_PER_BATCH = 1000
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str, schema,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over table ``name``: its folder, or its single file matched by a glob."""
     path = tables.table_path(base_dir, name)
     jvm = spark.sparkContext._jvm
@@ -38,7 +42,7 @@ def stream_source(spark: SparkSession, base_dir: str, name: str, schema) -> Data
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         path = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_folder(spark: SparkSession, base_dir: str, name: str, table: str) -> str:
@@ -54,8 +58,15 @@ def _run(query) -> None:
 
 
 def _snapshot_writer(out_dir: str):
+    """Write each batch's totals; of the snapshots that this run made, only the newest two stay."""
+    made: list[str] = []
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch:012d}")
+        path = f"{out_dir}/epoch={epoch:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        made.append(path)
+        if len(made) > 2:
+            remove_folder(batch.sparkSession, made.pop(0))
     return write
 
 

@@ -14,6 +14,6 @@ def test_range_positions_match_window(spark):
         F.when(F.col("id") % 13 == 0, None).otherwise(F.col("id") % 5).alias("maybe"))
     order = [F.desc_nulls_last("maybe"), F.desc("score"), F.asc("id")]
     want = {r["id"]: r["p"] for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
-    got_df = global_row_number(df, order, "p", single_task_rows=100, rows_per_range=700)
+    got_df = global_row_number(df, order, "p", rows_per_range=700)
     got = {r["id"]: r["p"] for r in got_df.collect()}
     assert got == want

@@ -49,5 +49,8 @@ def test_build_reports_skips_finished_outputs(spark, small_dir):
     again = {r["report"]: r["complete"] for r in jobs.build_reports(spark, small_dir).collect()}
     assert all(again.values())
     assert {name: _marker_time(first[name][0]) for name in stamps} == stamps
-    reloaded = {r["report"]: r["rows"] for r in jobs.reload_saved_reports(spark, small_dir).collect()}
-    assert reloaded["monthly_forecast"] == 12 and reloaded["vehicle_ranking"] > 0
+    reloaded = jobs.reload_saved_reports(spark, small_dir)
+    rows = {r["report"]: r["count"] for r in reloaded.groupBy("report").count().collect()}
+    assert rows["forecast"] == 12 and rows["alerts"] == jobs.detect_fraud(spark, small_dir).count()
+    ranked = {r["Vehicle_ID"]: r["Rank"] for r in jobs.rank_vehicles(spark, small_dir).collect()}
+    assert {r["Vehicle_ID"]: r["position"] for r in reloaded.where("report = 'ranking'").collect()} == ranked
