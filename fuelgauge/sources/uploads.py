@@ -43,9 +43,9 @@ def split_fields(line: Column) -> Column:
     """Fields of a CSV line; a field wrapped in double quotes loses them and ``""`` becomes ``"``."""
     # A comma separates fields when an even number of quotes follows it.  Cutting the line at its
     # quotes gives the stretches where that holds, in time proportional to its length.
-    quoted = F.split(line, '"', -1)
-    marked = F.transform(quoted, lambda s, i: F.when((F.size(quoted) - 1 - i) % 2 == 0, F.translate(s, ",", CUT)).otherwise(s))
-    parts = F.when(F.contains(line, F.lit('"')), F.split(F.array_join(marked, '"'), CUT, -1)).otherwise(F.split(line, ",", -1))
+    # The stretches are counted from the end, so the array is turned around for that.
+    from_end = F.transform(F.reverse(F.split(line, '"', -1)), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", CUT)).otherwise(s))
+    parts = F.when(F.contains(line, F.lit('"')), F.split(F.array_join(F.reverse(from_end), '"'), CUT, -1)).otherwise(F.split(line, ",", -1))
     return F.transform(
         parts,
         lambda f: F.when(

@@ -46,7 +46,7 @@ def test_daily_cost_and_uploads_grow_by_batches(spark, small_dir):
     shutil.copy(uploads[1], os.path.join(base, "fuel_uploads.parquet"))
     daily = streaming_jobs.stream_daily_cost(spark, base)
     assert _same(daily, jobs.daily_cost(spark, small_dir))
-    # One file per micro-batch: the second run resumed after the first run's single batch.
+    # The second run resumed after the first run's batch and took both new files in one.
     root = streaming_jobs.stream_folder(spark, base, "daily_cost", "fuel_entries")
-    assert sorted(os.listdir(os.path.join(root, "checkpoint", "commits")))[-1] == "2"
+    assert sorted(os.listdir(os.path.join(root, "checkpoint", "commits")))[-1] == "1"
     assert _same(streaming_jobs.stream_ingest_uploads(spark, base), jobs.ingest_fuel_uploads(spark, small_dir))
