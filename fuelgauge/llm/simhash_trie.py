@@ -77,7 +77,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def trie_links(left: np.ndarray, right: np.ndarray | None, depth: int, differing: int, lead_bits: int,
-               max_bits: int, block: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+               max_bits: int, block: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of sorted unsigned fingerprints that differ in at most ``max_bits`` bits.
 
     All of ``left`` share their first ``depth`` bits, all of ``right`` as well, and
