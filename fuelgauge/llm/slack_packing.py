@@ -166,19 +166,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int =
             offset += length * n
         sequence += times
     places = kept.sparkSession.createDataFrame(
-        places, "length bigint, first bigint, past bigint, each bigint, sequence bigint, at bigint")
+        places, "__length bigint, __first bigint, __past bigint, __each bigint, __sequence bigint, __at bigint")
     names = kept.columns
     dealt = kept.withColumn("__bucket", F.pmod(F.xxhash64(*names), F.lit(buckets)))
     before = Window.partitionBy("length").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy("length", "__bucket").agg(F.count("*").alias("n"))
-              .select("length", "__bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start")))
+    starts = (dealt.groupBy("length", "__bucket").agg(F.count("*").alias("__n"))
+              .select("length", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")))
     nth = F.row_number().over(Window.partitionBy("length", "__bucket").orderBy(*names)) - 1
     ranked = (dealt.withColumn("__nth", nth).join(starts, ["length", "__bucket"])
               .withColumn("__nth", F.col("__nth") + F.col("__start")))
     # The table of places has at most a few rows for each of the `capacity` lengths.
-    placed = ranked.join(F.broadcast(places), (ranked["length"] == places["length"]) & (F.col("__nth") >= F.col("first"))
-                         & (F.col("__nth") < F.col("past"))).drop(places["length"])
-    within = F.col("__nth") - F.col("first")
+    placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("__length")) & (F.col("__nth") >= F.col("__first"))
+                         & (F.col("__nth") < F.col("__past")))
+    within = F.col("__nth") - F.col("__first")
     return placed.select(*[c for c in columns if c not in ("sequence_id", "offset")],
-                         (F.col("sequence") + F.floor(within / F.col("each"))).alias("sequence_id"),
-                         (F.col("at") + F.pmod(within, F.col("each")) * F.col("length")).alias("offset"))
+                         (F.col("__sequence") + F.floor(within / F.col("__each"))).alias("sequence_id"),
+                         (F.col("__at") + F.pmod(within, F.col("__each")) * F.col("length")).alias("offset"))

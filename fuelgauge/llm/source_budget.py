@@ -76,7 +76,8 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
     document's place; ``weights`` holds a node's weight among its siblings under its
     path, 1 where missing.  The budget is ``budget_share`` of the corpus's tokens
     (``tokens``: words of ``text`` by default), and no document is taken more than
-    ``max_epochs`` times.  ``epoch_col`` (from 0) is left out if None.
+    ``max_epochs`` times.  ``epoch_col`` (from 0) is left out if None; an input column of
+    that name is replaced.
 
     A leaf's last, partial epoch stops before the first document that does not fit.
     Leaves without tokens are taken once.  A null place counts as an empty name, null
@@ -97,12 +98,12 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
                    F.col("budget") - F.col("full") * F.col("tokens")))
                .select(*names, "full", "rest").checkpoint())
 
-    def order(id_name: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full", id_name), 64 - ORDER_BITS)
+    def order(full: str, id_name: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), full, id_name), 64 - ORDER_BITS)
 
     # Where the partial epoch ends: first the bucket of the order that holds the end, then the document in it.
     # A leaf may hold any share of the documents, so the leaves' small table is sent to them where its size allows.
-    ordered = (slim.join(broadcast_if_small(planned.where("rest > 0")), names).withColumn("order", order("__id"))
+    ordered = (slim.join(broadcast_if_small(planned.where("rest > 0")), names).withColumn("order", order("full", "__id"))
                .withColumn("bucket", F.shiftright("order", ORDER_BITS - BUCKET_BITS)))
     running = Window.partitionBy(*names).orderBy("bucket")
     ends = (ordered.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("in_bucket"))
@@ -113,11 +114,12 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
     cuts = (ordered.join(ends, [*names, "bucket"])
             .withColumn("end", F.col("start") + F.sum("tokens").over(within)).where("end > rest")
             .groupBy(*names).agg(F.min(F.struct("order", "__id")).alias("cut")))
-    plan = planned.join(cuts, names, "left").checkpoint()
+    # One column, so that the plan's names cannot clash with those of the documents.
+    plan = planned.join(cuts, names, "left").select(*names, F.struct("full", "rest", "cut").alias("__plan")).checkpoint()
     keyed = docs.select("*", *places).join(broadcast_if_small(plan), names)
-    partial = (F.col("rest") > 0) & F.coalesce(
-        F.struct(order(id_col).alias("order"), F.col(id_col).alias("__id")) < F.col("cut"), F.lit(True))
-    taken = keyed.withColumn("__times", F.col("full") + partial.cast("int")).where("__times > 0")
+    partial = (F.col("__plan.rest") > 0) & F.coalesce(
+        F.struct(order("__plan.full", id_col).alias("order"), F.col(id_col).alias("__id")) < F.col("__plan.cut"), F.lit(True))
+    taken = keyed.withColumn("__times", F.col("__plan.full") + partial.cast("int")).where("__times > 0")
     epoch = epoch_col or "__epoch"
     rows = taken.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))
-    return rows.select(*docs.columns, *([epoch] if epoch_col else []))
+    return rows.select(*[c for c in docs.columns if c != epoch], *([epoch] if epoch_col else []))

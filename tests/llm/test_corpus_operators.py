@@ -164,3 +164,20 @@ def test_plan_uses_every_piece_once(counts):
         for x, n in fill.items():
             used[x] += times * n
     assert used == counts
+
+
+def test_extra_columns_may_bear_the_names_used_inside(spark):
+    names = ["first", "past", "each", "sequence", "at", "n", "full", "rest", "cut", "tokens", "budget", "order", "bucket", "epoch"]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 5).alias("text"), F.lit("s").alias("source"),
+                                  *[F.concat(F.lit(c), F.col("id")).alias(c) for c in names])
+    mixed = mix_to_weights(docs, {"source": F.col("source")}, {}, budget_share=0.5, max_epochs=1, epoch_col=None)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert len(rows) == 20 and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+    counted = mix_to_weights(docs, {"source": F.col("source")}, {})
+    assert sorted(counted.columns) == sorted(docs.columns) and {r.epoch for r in counted.collect()} == {0}
+
+    pieces = docs.withColumn("length", F.col("doc_id") % 7 + 1).withColumn("offset", F.lit("old"))
+    packed = pack_pieces(pieces, capacity=8).collect()
+    assert len(packed) == 40 and all(r[c] == f"{c}{r.doc_id}" for r in packed for c in names)
+    assert sum(r.length for r in packed) == sum(i % 7 + 1 for i in range(40))
