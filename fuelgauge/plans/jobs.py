@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from fuelgauge.functions.formatting import format_compact, format_inr, format_measure
 from fuelgauge.functions.scalars import clean_double, safe_ratio
 from fuelgauge.operators import aggregates as agg
-from fuelgauge.operators import cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking
-from fuelgauge.plans.store import job_key, materialize, output_path
+from fuelgauge.operators import (cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking,
+                                 spelling)
+from fuelgauge.plans.loading import append_new_uploads, committed_rows, show_reports
+from fuelgauge.plans.store import job_key, last_saved, materialize, output_path
 from fuelgauge.schema import ENTRY_COLUMNS, LOG_COLUMNS
 from fuelgauge.sources import tables
-from fuelgauge.sources.reports import is_complete, write_report
+from fuelgauge.sources.reports import finished_folders, is_complete, write_report
 from fuelgauge.sources.uploads import PARSED_SCHEMA, checked_lines, parsed_rows, rejected_lines, spread
 
 FRAUD_PARAMS = {"n_trees": 200, "sample_size": 256, "seed": 42, "contamination": 0.05}
@@ -67,6 +69,11 @@ def clean_fuel_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, path, lambda: cleaning.clean_fuel_log(_entries(spark, base_dir)))
 
 
+def normalize_fuel_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries with one spelling for each known city and fuel type, and missing states filled in."""
+    return spelling.normalize_names(_entries(spark, base_dir), tables.city_states(spark, base_dir))
+
+
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries with month, weekday (Monday 0), quarter and year."""
     return features.calendar_features(_entries(spark, base_dir))
@@ -296,9 +303,9 @@ def vehicle_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fraud
 
-def fitted_fraud_detector(spark: SparkSession, base_dir: str, source: DataFrame | None = None,
-                          source_key: str | None = None) -> tuple[fraud.FraudDetector, str]:
-    """The detector fitted on the fuel log (or ``source``), with the scored rows saved beside it."""
+def scoring_detector(spark: SparkSession, base_dir: str, source: DataFrame | None = None,
+                     source_key: str | None = None) -> tuple[fraud.FraudDetector, str]:
+    """The detector fitted on the fuel log (or ``source``), with the scored rows saved beside it; its threshold may be unset."""
     key = source_key or job_key(spark, [_entries_path(base_dir)], **FRAUD_PARAMS)
     root = output_path(spark, "models", "fraud", key)
     if is_complete(spark, root + "/meta"):
@@ -306,12 +313,21 @@ def fitted_fraud_detector(spark: SparkSession, base_dir: str, source: DataFrame
     df = source if source is not None else _entries(spark, base_dir)
     det = fraud.fit_detector(df, FRAUD_PARAMS["n_trees"], FRAUD_PARAMS["sample_size"], FRAUD_PARAMS["seed"],
                              FRAUD_PARAMS["contamination"])
-    scored = materialize(spark, root + "/scores", lambda: fraud.score_entries(df, det))
-    fraud.set_threshold(det, scored)
+    materialize(spark, root + "/scores", lambda: fraud.score_entries(df, det))
     det.save(spark, root)
     return det, root
 
 
+def fitted_fraud_detector(spark: SparkSession, base_dir: str, source: DataFrame | None = None,
+                          source_key: str | None = None) -> tuple[fraud.FraudDetector, str]:
+    """The detector with its exact alert threshold, which is found once and saved."""
+    det, root = scoring_detector(spark, base_dir, source, source_key)
+    if det.threshold is None:
+        fraud.set_threshold(det, spark.read.parquet(root + "/scores"))
+        det.save(spark, root)
+    return det, root
+
+
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
     det, root = fitted_fraud_detector(spark, base_dir)
     return fraud.flag(spark.read.parquet(root + "/scores"), det.threshold)
@@ -355,15 +371,14 @@ def fraud_classification_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_alert_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts above an approximate 95th percentile of scores, beside the exact threshold."""
-    det, root = fitted_fraud_detector(spark, base_dir)
+    """Alerts above an approximate 95th percentile of scores; the exact one is not computed."""
+    det, root = scoring_detector(spark, base_dir)
     scores = spark.read.parquet(root + "/scores")
     approx = scores.agg(F.percentile_approx("Anomaly_Score", 1.0 - det.contamination, 10000).alias("t")).first()["t"]
     return scores.agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("Anomaly_Score") > F.lit(approx)).alias("alerts"),
-    ).select("scored", "alerts", F.lit(approx).cast("double").alias("threshold"),
-             F.lit(det.threshold).cast("double").alias("exact_threshold"))
+    ).select("scored", "alerts", F.lit(approx).cast("double").alias("threshold"))
 
 
 def anomaly_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -601,12 +616,33 @@ def ingest_fuel_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(PARSED_SCHEMA).parquet(root + "/parsed")
 
 
+def _loads_root(spark: SparkSession, base_dir: str) -> str:
+    return output_path(spark, "tables", "fuel_log", job_key(spark, [_entries_path(base_dir)]))
+
+
 def load_new_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fuel log after appending the valid rows of uploads it does not yet hold."""
-    from fuelgauge.plans.loading import append_new_uploads
-
-    root = output_path(spark, "tables", "fuel_log", job_key(spark, [_entries_path(base_dir)]))
-    return append_new_uploads(spark, _entries(spark, base_dir), tables.fuel_uploads(spark, base_dir), root)
+    return append_new_uploads(spark, _entries(spark, base_dir), tables.fuel_uploads(spark, base_dir),
+                              _loads_root(spark, base_dir))
+
+
+def refresh_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load new uploads, write the vehicle ranking of the grown log and show how each vehicle moved."""
+    log = load_new_uploads(spark, base_dir)
+    root = _loads_root(spark, base_dir)
+    added = committed_rows(spark, root)
+    new = (log.limit(0) if added is None else added).groupBy("Vehicle_ID").agg(F.count(F.lit(1)).alias("New_Entries"))
+    # Each load leaves a batch in the ledger, so a ranking is kept for every state of the log.
+    path = f"{root}/rankings/{len(finished_folders(spark, root + '/ledger'))}"
+    if not is_complete(spark, path):
+        write_report(ranking.rank_vehicles(log), path, ["Rank"], fmt="parquet")
+    after = spark.read.parquet(path).select("Vehicle_ID", F.col("Rank").alias("Rank_After"),
+                                            F.col("Efficiency_Score").alias("Score_After"))
+    before = rank_vehicles(spark, base_dir).select("Vehicle_ID", F.col("Rank").alias("Rank_Before"),
+                                                   F.col("Efficiency_Score").alias("Score_Before"))
+    return after.join(before, "Vehicle_ID", "left").join(new, "Vehicle_ID", "left").select(
+        "Vehicle_ID", "Rank_Before", "Rank_After", "Score_Before", "Score_After",
+        F.coalesce("New_Entries", F.lit(0)).cast("bigint").alias("New_Entries"))
 
 
 # ---------------------------------------------------------------- batch reports
@@ -634,14 +670,16 @@ def build_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reload_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows of the saved alert, forecast and ranking reports, in display order; nothing is computed again."""
-    from fuelgauge.plans.loading import show_reports
+    """The rows of the alert, forecast and ranking reports last saved for this log, in display order.
 
+    Nothing is computed again: after a change to the log the old reports show until their jobs have run.
+    """
     log = [_entries_path(base_dir)]
     return show_reports(spark, {
-        "alerts": [output_path(spark, "models", "fraud", job_key(spark, log, **FRAUD_PARAMS)) + "/alerts"],
-        "forecast": [output_path(spark, "reports", "monthly_forecast", job_key(spark, log, months=12))],
-        "ranking": [_ranking_path(spark, base_dir, "vehicle_type_ranking"), _ranking_path(spark, base_dir, "vehicle_ranking")],
+        "alerts": last_saved(spark, "models", "fraud", log, "/alerts"),
+        "forecast": last_saved(spark, "reports", "monthly_forecast", log),
+        "ranking": (last_saved(spark, "reports", "vehicle_type_ranking", log)
+                    + last_saved(spark, "reports", "vehicle_ranking", log)),
     })
 
 

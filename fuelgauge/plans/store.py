@@ -1,8 +1,8 @@
 """Where jobs keep what they build: fitted models, written reports and cut lineage.
 
 Everything lives below the session's shared folder (``spark.checkpoint.dir``),
-keyed by a fingerprint of the input (size and modification time) and the job
-parameters.  A job that finds a finished output reuses it; one stopped half-way
+keyed by the input's place, its fingerprint (size and modification time) and the
+job parameters.  A job that finds a finished output reuses it; one stopped half-way
 rewrites it, since a folder counts only once its ``_SUCCESS`` marker exists.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelgauge.session import work_path
-from fuelgauge.sources.reports import is_complete
+from fuelgauge.sources.reports import finished_at, finished_folders, is_complete
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -30,16 +30,27 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{length}:{mtime}"
 
 
+def _place_key(inputs: list[str]) -> str:
+    return hashlib.sha1(json.dumps(inputs).encode()).hexdigest()[:12]
+
+
 def job_key(spark: SparkSession, inputs: list[str], **params) -> str:
-    """A short stable key for a job run over ``inputs`` with ``params``."""
+    """A short stable key for a job run over ``inputs`` with ``params``; it starts with that of the inputs' place."""
     text = json.dumps({"in": [input_fingerprint(spark, p) for p in inputs], "p": params}, sort_keys=True, default=str)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    return f"{_place_key(inputs)}-{hashlib.sha1(text.encode()).hexdigest()[:16]}"
 
 
 def output_path(spark: SparkSession, kind: str, name: str, key: str) -> str:
     return work_path(spark, kind, name, key)
 
 
+def last_saved(spark: SparkSession, kind: str, name: str, inputs: list[str], part: str = "") -> list[str]:
+    """The output last finished for ``inputs``, whatever they held at the time: one path, or none."""
+    root = work_path(spark, kind, name)
+    saved = [f"{root}/{key}{part}" for key in finished_folders(spark, root, part) if key.startswith(_place_key(inputs) + "-")]
+    return [max(saved, key=lambda path: finished_at(spark, path))] if saved else []
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], fmt: str = "parquet") -> DataFrame:
     """Write ``build()`` to ``path`` unless a finished write is there; return the table read back.
 

@@ -29,13 +29,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` that hold a finished Spark write."""
+def finished_at(spark: SparkSession, path: str) -> int:
+    """When the finished write in ``path`` ended, in milliseconds."""
+    fs, marker = _jvm_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.getFileStatus(marker).getModificationTime()
+
+
+def finished_folders(spark: SparkSession, path: str, part: str = "") -> list[str]:
+    """Names of the folders directly below ``path`` that hold a finished Spark write (in their subfolder ``part``)."""
     fs, hpath = _jvm_path(spark, path)
     if not fs.exists(hpath):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-    return [n for n in names if is_complete(spark, f"{path}/{n}")]
+    return [n for n in names if is_complete(spark, f"{path}/{n}{part}")]
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
