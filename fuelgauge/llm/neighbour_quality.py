@@ -127,7 +127,12 @@ def score_quality(docs: DataFrame, vote: NeighbourVote, id_col: str = "doc_id",
 
 def keep_good_texts(docs: DataFrame, vote: NeighbourVote, least_score: float = 0.7, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``least_score``, in one pass and with all columns."""
+    """The rows of ``docs`` whose text scores at least ``least_score``, in one pass and with all columns.
+
+    A vote without any labelled document knows no bad texts, so all rows stay.
+    """
+    if not len(vote.labels):
+        return docs
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vote)
     at_text = docs.columns.index(text_col)

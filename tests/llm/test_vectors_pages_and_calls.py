@@ -95,6 +95,7 @@ def test_quality_separates_held_out_texts(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, s in got.items() if s >= 0.7}
     nothing = fit_quality(docs.limit(0), labels.limit(0))
     assert {r.score for r in score_quality(docs, nothing).collect()} == {0.5}
+    assert keep_good_texts(docs, nothing).count() == docs.count()
 
 
 def test_leaf_blocks_of_awkward_markup():
