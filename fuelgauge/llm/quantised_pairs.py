@@ -76,13 +76,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
     rows = vectors.select(F.col(id_col).alias("id"), F.when(links, F.col(vec_col)).alias("vec"),
                           F.when(links, F.col(label_col)).alias("label"))
     distinct = (rows.where("vec is not null").groupBy("label", "vec")
-                .agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint())
+                .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+                # Vectors that share an id share a node, so links are counted by vector.
+                .withColumn("key", F.xxhash64("label", "vec")).checkpoint())
     sized = distinct.withColumn("dim", F.size("vec"))
     tiles = sized.groupBy("label", "dim").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     dealt = (sized.join(tiles, ["label", "dim"]).withColumn("own", F.pmod(F.xxhash64("vec"), "tiles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
              .select("label", "dim", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     (F.col("own") > F.col("other")).alias("second"), "node", "copies", "vec"))
+                     (F.col("own") > F.col("other")).alias("second"), "node", "key", "copies", "vec"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         alone = group["i"].iloc[0] == group["j"].iloc[0]
@@ -103,14 +105,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
                 np.add.at(n_links, j, copies[i])
                 merge_labels(names, i, j)
         linked = n_links > 0
-        return pd.DataFrame({"node": node[linked], "n": n_links[linked], "root": node[names[linked]]})
+        return pd.DataFrame({"node": node[linked], "key": group["key"].to_numpy()[linked], "n": n_links[linked],
+                             "root": node[names[linked]]})
 
     node_type = distinct.schema["node"].dataType.simpleString()
     found = (dealt.groupBy("label", "dim", "i", "j")
-             .applyInPandas(compare, f"node {node_type}, n bigint, root {node_type}").checkpoint())
+             .applyInPandas(compare, f"node {node_type}, key bigint, n bigint, root {node_type}").checkpoint())
     parts = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
-    counted = found.groupBy("node").agg(F.sum("n").alias("n"))
-    named = (distinct.join(counted, "node", "left").join(parts, "node", "left")
+    counted = found.groupBy("node", "key").agg(F.sum("n").alias("n"))
+    named = (distinct.join(counted, ["node", "key"], "left").join(parts, "node", "left")
              .select("label", "vec", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     component = F.coalesce("component_id", "id")

@@ -66,6 +66,13 @@ def test_near_duplicate_vectors_match_brute_force(spark, tile_rows):
     assert got == want and max(n for n, *_ in want.values()) > 3
 
 
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [2.0, 0.01], 1), (3, [3.0, 0.02], 1), (4, [0.01, 2.0], 1), (5, [1.0, 0.0], 2)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1), (5, 0, 5)]
+
+
 def test_quantised_bound_loses_no_pair():
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 64))
