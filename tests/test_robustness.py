@@ -20,8 +20,10 @@ from tests.edge import edge_log
 
 @pytest.mark.parametrize("inner", ['""' * 20_000, "," * 20_000])
 def test_long_quoted_fields_parse_in_linear_time(spark, inner):
+    parse = lambda line: spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0]
+    parse('a,"b",c')  # a session's first job takes seconds to start, which is not parsing
     start = time.time()
-    row = spark.createDataFrame([(f'a,"{inner}",b',)], "line string").select(split_fields(F.col("line"))).first()[0]
+    row = parse(f'a,"{inner}",b')
     assert row == ["a", inner.replace('""', '"'), "b"] and time.time() - start < 10
 
 
