@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Move the corpus towards the mixture's weights by leaving out a tenth of its words."""
-    return source_budget.mix_to_weights(docs, queries.mixture_levels(), queries.MIXTURE_WEIGHTS, budget_share=0.9,
-                                        max_epochs=1, epoch_col=None)
+    """Move the corpus towards the mixture's weights by repeating what is short; every document stays."""
+    return source_budget.mix_to_weights(docs, queries.mixture_levels(), queries.MIXTURE_WEIGHTS, budget_share=None,
+                                        max_epochs=4, epoch_col=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -37,8 +37,28 @@ def _weight(levels: Sequence[str], weights: Mapping[tuple[str, ...], float]) ->
     return F.coalesce(table[F.concat_ws(SEPARATOR, *levels)], F.lit(1.0))
 
 
+def _whole_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
+                  max_epochs: int) -> DataFrame:
+    """One row with the smallest ``budget`` that gives every leaf of positive weight a whole pass.
+
+    From the leaves up, the child that holds most for its weight sets the level of its
+    family, and its siblings are repeated up to that level or their capacity.
+    """
+    nodes = leaves.select(F.lit(0).alias("root"), *levels, F.col("tokens").cast("double").alias("need"),
+                          (F.col("tokens") * max_epochs).cast("double").alias("capacity"))
+    for depth in range(len(levels), 0, -1):
+        above = ["root", *levels[:depth - 1]]
+        weighted = nodes.withColumn("weight", _weight(levels[:depth], weights))
+        level = F.max(F.when(F.col("weight") > 0, F.col("need") / F.nullif("weight", F.lit(0.0)))).over(
+            Window.partitionBy(*above))
+        given = F.when(F.col("weight") > 0, F.greatest("need", F.least("capacity", F.col("weight") * F.col("level"))))
+        nodes = weighted.withColumn("level", level).groupBy(*above).agg(
+            F.coalesce(F.sum(given), F.lit(0.0)).alias("need"), F.sum("capacity").alias("capacity"))
+    return nodes.select(F.col("need").alias("budget"), "root")
+
+
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
-                 budget_share: float, max_epochs: int) -> DataFrame:
+                 budget_share: float | None, max_epochs: int) -> DataFrame:
     """``leaves(levels..., tokens)`` with the tokens each leaf should give, ``budget``.
 
     Among siblings the budget is filled up like water: with the nodes in order of
@@ -47,7 +67,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     """
     capacity = F.sum(F.col("tokens") * max_epochs).cast("double")
     parent = leaves.agg(capacity.alias("capacity"), F.sum("tokens").cast("double").alias("total")).select(
-        F.least("capacity", F.col("total") * budget_share).alias("budget"), F.lit(0).alias("root"))
+        F.least("capacity", F.col("total") * budget_share).alias("budget"), F.lit(0).alias("root")) \
+        if budget_share is not None else _whole_budget(leaves, levels, weights, max_epochs)
     above = ["root"]
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
@@ -68,7 +89,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
 
 
 def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float],
-                   id_col: str = "doc_id", tokens: Column | None = None, budget_share: float = 1.0,
+                   id_col: str = "doc_id", tokens: Column | None = None, budget_share: float | None = 1.0,
                    max_epochs: int = 4, seed: int = 0, epoch_col: str | None = "epoch") -> DataFrame:
     """The documents of the mixture: ``docs`` with one row for each epoch that takes the document.
 
@@ -76,7 +97,8 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
     document's place; ``weights`` holds a node's weight among its siblings under its
     path, 1 where missing.  The budget is ``budget_share`` of the corpus's tokens
     (``tokens``: words of ``text`` by default), and no document is taken more than
-    ``max_epochs`` times.  ``epoch_col`` (from 0) is left out if None; an input column of
+    ``max_epochs`` times.  With a ``budget_share`` of None the budget is the smallest that
+    leaves out no document of positive weight: short leaves are repeated instead.  ``epoch_col`` (from 0) is left out if None; an input column of
     that name is replaced.
 
     A leaf's last, partial epoch stops before the first document that does not fit.
@@ -89,9 +111,9 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
     places = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())]
     size = word_count() if tokens is None else tokens
     slim = docs.select(F.col(id_col).alias("__id"), *places, size.alias("tokens")).checkpoint()
-    leaves = slim.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
+    leaves = slim.groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
     planned = (leaf_budgets(leaves, names, weights, budget_share, max_epochs)
-               .withColumn("budget", F.floor(F.col("budget") + 1e-6))
+               .withColumn("budget", F.floor(F.col("budget") * (1 + 1e-12) + 1e-6))
                .withColumn("full", F.when(F.col("tokens") == 0, 1).otherwise(F.floor(F.col("budget") / F.greatest(
                    F.col("tokens"), F.lit(1)))).cast("int"))
                .withColumn("rest", F.when(F.col("tokens") == 0, 0).otherwise(

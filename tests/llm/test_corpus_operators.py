@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fuelgauge.llm.host_reputation import host_reputation, judge_urls
 from fuelgauge.llm.line_windows import drop_repeated_lines
 from fuelgauge.llm.slack_packing import WordIds, cut_documents, pack_pieces, plan_sequences
@@ -81,6 +82,28 @@ def test_mixture_repeats_documents_by_epoch(spark):
     assert mix_to_weights(docs.limit(0), {"source": F.col("source")}, {}).count() == 0
 
 
+def test_corpus_mixture_keeps_every_document(spark):
+    def mixed(counts):
+        keys = [key for key, n in counts.items() for _ in range(n)]
+        docs = spark.createDataFrame([(i, "w " * 7, lang, source) for i, (source, lang) in enumerate(keys)],
+                                     "doc_id long, text string, lang string, source string")
+        times = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+        assert set(times) == set(range(len(keys))) and max(times.values()) <= 4
+        given = Counter()
+        for i, n in times.items():
+            given[keys[i]] += n
+        return given
+
+    fitting = {(source, lang): n * share for source, n in (("src0", 4), ("src1", 6))
+               for lang, share in (("en", 11), ("de", 3), ("fr", 3), ("es", 3))}
+    assert mixed(fitting) == fitting
+    # Half of the crawl's English is missing: it is taken twice.
+    assert mixed({**fitting, ("src0", "en"): 22}) == fitting
+    # A crawl of a tenth of its share is taken four times, and nothing is left out to make up for the rest.
+    short = {key: n * (1 if key[0] == "src0" else 10) for key, n in fitting.items()}
+    assert mixed(short) == {key: n * (4 if key[0] == "src0" else 1) for key, n in short.items()}
+
+
 def test_urls_follow_rules_then_reputation(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
     urls = ["https://A.Example.org/en/1?x=/es/", "http://example.org/es/2#a", "http://notexample.org/es/2", "https://x.com/de/",
