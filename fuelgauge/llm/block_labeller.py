@@ -28,7 +28,9 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body caption center d
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
-HIDDEN_TAGS = frozenset("script style noscript template textarea button select iframe object svg canvas head".split())
+HIDDEN_TAGS = frozenset("script style noscript template textarea button select iframe object svg canvas head title".split())
+#: Elements that may stand in a head; any other start tag ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 #: An opening tag of the key ends an open element of the values.
 CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
           "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
@@ -56,7 +58,15 @@ class _Leaves(HTMLParser):
             self.blocks.append((path, text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def _end_head(self, within: bool = False) -> None:
+        """Close an open head at what cannot stand there; ``within``: also if an element in it is still open."""
+        names = [tag for tag, _ in self.open]
+        if "head" in names and (within or names[-1] == "head"):
+            self._close(names.index("head"))
+
     def handle_starttag(self, tag, attrs):
+        if self.hidden and tag not in HEAD_TAGS:
+            self._end_head(within=tag == "body")
         if tag in BLOCK_TAGS:
             self.flush()
             ends = CLOSES.get(tag, ("p",))
@@ -95,6 +105,8 @@ class _Leaves(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data):
+        if self.hidden and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             if self.links:

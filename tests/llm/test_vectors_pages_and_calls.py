@@ -112,6 +112,14 @@ def test_leaf_blocks_of_awkward_markup():
     assert leaf_blocks(None) == leaf_blocks("") == leaf_blocks("<p> </p>") == []
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "<img src=x>", "", "<noscript><link href=x><body>"])
+def test_a_head_may_lack_its_end_tag(start):
+    html = f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}one two<p>three</html>"
+    assert [text for _, text, _ in leaf_blocks(html)] == ["one two", "three"]
+    closed = "<head><noscript><img src=x>no script</noscript><title>T</title></head><body>one"
+    assert [text for _, text, _ in leaf_blocks(closed)] == ["one"]
+
+
 def test_labeller_learns_its_training_pages():
     model = BlockLabeller(hidden=3)
     pages = [block_inputs(leaf_blocks("<article><p>one two</p><p>three, four.</p></article>")), block_inputs(leaf_blocks("<nav>x</nav>"))]
