@@ -14,9 +14,12 @@ URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block",
              ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 #: The largest source is a broad crawl; the others are chosen collections.
 CRAWLED_SOURCES = ("src0",)
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: All further languages, and texts without one, share the weight of one language beside English.
+OTHER_LANGUAGES, OTHER_WEIGHT = "other", 0.15
 MIXTURE_WEIGHTS = {("crawl",): 0.4, ("collection",): 0.6,
                    **{(domain, lang): weight for domain in ("crawl", "collection")
-                      for lang, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))}}
+                      for lang, weight in (*LANGUAGE_WEIGHTS.items(), (OTHER_LANGUAGES, OTHER_WEIGHT))}}
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +83,8 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixture_levels() -> dict:
     """The mixture's tree: kind of collection, language, source."""
     domain = F.when(F.col("source").isin(*CRAWLED_SOURCES), "crawl").otherwise("collection")
-    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    lang = F.when(F.col("lang").isin(*LANGUAGE_WEIGHTS), F.col("lang")).otherwise(OTHER_LANGUAGES)
+    return {"domain": domain, "lang": lang, "source": F.col("source")}
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fuelgauge.llm import queries
 from fuelgauge.llm.host_reputation import host_reputation, judge_urls
 from fuelgauge.llm.line_windows import drop_repeated_lines
 from fuelgauge.llm.slack_packing import WordIds, cut_documents, pack_pieces, plan_sequences
@@ -104,6 +105,17 @@ def test_corpus_mixture_keeps_every_document(spark):
     assert mixed(short) == {key: n * (4 if key[0] == "src0" else 1) for key, n in short.items()}
 
 
+def test_unlisted_languages_share_one_small_weight(spark, tmp_path):
+    # A third of the documents has no language, a few have one without a weight of its own.
+    langs = [None] * 400 + ["it"] * 20 + ["en"] * 430 + ["de"] * 120 + ["fr"] * 120 + ["es"] * 110
+    spark.createDataFrame([(i, "w " * 10, lang, "src1") for i, lang in enumerate(langs)],
+                          "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    given = Counter(r.lang for r in queries.source_mixture(spark, str(tmp_path)).collect())
+    level = len(langs) / 1.15
+    assert given[None] + given["it"] == pytest.approx(0.15 * level, abs=2)
+    assert given["en"] == pytest.approx(0.55 * level, abs=2) and given["de"] == pytest.approx(0.15 * level, abs=2)
+
+
 def test_urls_follow_rules_then_reputation(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
     urls = ["https://A.Example.org/en/1?x=/es/", "http://example.org/es/2#a", "http://notexample.org/es/2", "https://x.com/de/",
