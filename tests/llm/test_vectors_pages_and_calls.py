@@ -105,6 +105,18 @@ def test_quality_separates_held_out_texts(spark):
     assert keep_good_texts(docs, nothing).count() == docs.count()
 
 
+def test_quality_tells_texts_that_differ_only_in_their_words(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 9)))
+    good = [word() for _ in range(300)]
+    bad = ["".join(rng.sample(w, len(w))) for w in good]
+    text = lambda words: " ".join(" ".join(rng.choice(words) for _ in range(9)).capitalize() + "." for _ in range(rng.randint(3, 9)))
+    docs = spark.createDataFrame([(i, text(good if i % 2 else bad)) for i in range(600)], "doc_id long, text string")
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    kept = {r.doc_id for r in keep_good_texts(docs, fit_quality(docs, labels)).collect()}
+    assert sum((i in kept) == i % 2 for i in range(300, 600)) >= 0.98 * 300
+
+
 def test_leaf_blocks_of_awkward_markup():
     html = ("<head><title>T</title><style>p{}</style></head><body><p>One &amp; <b>two\n\n three<br>four<p>five&nbsp;six</p><!-- no -->"
             "<script>var a='<p>x</p>'</script><ul><li>a<li>b</ul>tail<div></div> </p>")
