@@ -45,12 +45,14 @@ def read_fuel_log(spark: SparkSession, path: str | list[str], max_columns: int =
     differently, lack ``Is_Fraud`` or hold extra columns (at most ``max_columns`` in
     all).  Empty text, ``N/A`` and NaN come back as NULL; other text is kept as it is,
     line breaks inside quotes included.  A value that is not of its column's type is NULL.
+    Values beyond ``max_columns`` raise an error, as a needed column may lie there.
     """
     fields = [f"c{i}" for i in range(max_columns)]
-    raw = (spark.read.schema(", ".join(f"{c} string" for c in fields))
+    too_wide = F.raise_error(F.concat(F.lit(f"more than max_columns={max_columns} columns in "), F.col("_metadata.file_path")))
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in (*fields, "beyond")))
            .options(header=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
                     ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
-           .csv(path).select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file")))
+           .csv(path).select(F.when(F.col("beyond").isNotNull(), too_wide).otherwise(F.array(*fields)).alias("values"), F.col("_metadata.file_path").alias("file")))
     names = F.transform("values", lambda c: F.regexp_replace(c, "^\ufeff", ""))
     marked = raw.withColumn("is_header", F.array_contains(names, "Date") & F.array_contains(names, "Vehicle_ID"))
     marked = marked.withColumn("is_header", F.coalesce("is_header", F.lit(False)))
