@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgauge.llm import (block_labeller, host_reputation, kdtree_search, line_windows, neighbour_quality, quantised_pairs,
-                           simhash_trie, slack_packing, source_budget)
+                           simhash_trie, slack_packing, source_budget, toxic_passages, whitening)
 from fuelgauge.sources.tables import read_table
 
 #: (verdict, host, path start): sites whose pages are always taken or never.
@@ -92,3 +92,19 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     texts = block_labeller.extract_main_text(pages, block_labeller.fit_labeller(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from the labels learnt."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxic_passages.fit_toxicity(docs, labels.where(~held_out))
+    return toxic_passages.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the 16 main components of all vectors, each scaled to variance 1."""
+    white = whitening.whiten_vectors(read_table(spark, base_dir, "embeddings"), components=16)
+    return white.withColumn("deviation", F.col("deviation").cast("bigint"))
