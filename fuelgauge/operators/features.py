@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import calendar_columns, clean_double, safe_ratio
+from fuelgauge.operators.cleaning import fill_missing
 from fuelgauge.operators.lookups import broadcast_if_small, is_small, pin_if_small
+from fuelgauge.operators.ordering import global_row_number
 from fuelgauge.schema import CATEGORY_COLUMNS, ENTRY_COLUMNS
 
 
@@ -63,9 +65,9 @@ ANOMALY_FEATURES = [
 def anomaly_feature_columns(df: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """The eight detector features as separate columns ``f0..f7``, missing values as 0."""
     enriched = price_deviation(consumption_features(df), means)
-    fcols = {f"f{i}": F.coalesce(clean_double(c), F.lit(0.0)) for i, c in enumerate(ANOMALY_FEATURES)}
+    fcols = {f"f{i}": F.col(c).cast("double") for i, c in enumerate(ANOMALY_FEATURES)}
     helper = ["Cost_Per_KM", "Fuel_Per_KM", "Expected_Fuel", "Fuel_Excess", "Price_Deviation"]
-    return enriched.withColumns(fcols).drop(*[c for c in helper if c not in df.columns])
+    return fill_missing(enriched.withColumns(fcols), list(fcols)).drop(*[c for c in helper if c not in df.columns])
 
 
 def anomaly_features(df: DataFrame, means: DataFrame | None = None) -> DataFrame:
@@ -120,15 +122,18 @@ def encode_categories(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
     """Integer codes 0..k-1 per categorical column, in ascending code-point order.
 
     NULL is coded as the text ``nan``.  One scan: columns are unpivoted and
-    de-duplicated with a partial aggregate; codes are numbered on the distinct set.
+    de-duplicated with a partial aggregate.  The distinct values of all columns are numbered
+    in one range sort, so a column with very many of them is not numbered by one task.
     """
     long = (
         df.select(*[F.coalesce(F.col(c), F.lit("nan")).alias(c) for c in columns])
         .unpivot([], list(columns), "column_name", "value")
         .distinct()
     )
-    w = Window.partitionBy("column_name").orderBy("value")
-    return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = global_row_number(long, [F.col("column_name"), F.col("value")], "at")
+    # One row for each of the columns.
+    starts = F.broadcast(numbered.groupBy("column_name").agg(F.min("at").alias("start")))
+    return numbered.join(starts, "column_name").select("column_name", "value", (F.col("at") - F.col("start")).cast("int").alias("code"))
 
 
 def attach_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,

@@ -161,25 +161,21 @@ def flag(scored: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def split_anomalies(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flagged rows, normal rows)."""
+    """(flagged rows, normal rows); rows without a flag are in neither."""
     return scored.filter(F.col("Anomaly") == 1), scored.filter(F.col("Anomaly") != 1)
 
 
 def alert_report(scored: DataFrame) -> DataFrame:
     """Flagged rows with the alert columns, most anomalous first (ties by date and vehicle)."""
-    return (
-        scored.filter(F.col("Anomaly") == 1)
-        .select(*ALERT_COLUMNS)
-        .orderBy(F.desc("Anomaly_Score"), "Date", "Vehicle_ID")
-    )
+    alerts, _ = split_anomalies(scored)
+    return alerts.select(*ALERT_COLUMNS).orderBy(F.desc("Anomaly_Score"), "Date", "Vehicle_ID")
 
 
 def top_alerts(scored: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most suspicious flagged rows with their position (a top-k, not a full sort)."""
     from pyspark.sql import Window
 
-    top = scored.filter(F.col("Anomaly") == 1).select(*ALERT_COLUMNS).orderBy(
-        F.desc("Anomaly_Score"), "Date", "Vehicle_ID").limit(k)
+    top = alert_report(scored).limit(k)
     w = Window.orderBy(F.desc("Anomaly_Score"), "Date", "Vehicle_ID")
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 

@@ -29,6 +29,8 @@ from fuelgauge.operators.features import PREDICTION_FEATURES, encode_categories,
     split_train_test
 
 X_COLS = [f"x_{n}" for n in PREDICTION_FEATURES]
+#: Training rows are dealt out to so many tasks at least, whatever the cluster.
+LEAST_PARTITIONS = 8
 
 
 @dataclass
@@ -78,7 +80,7 @@ def model_frame(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path: str | None = None,
-          rows_per_partition: int = 50_000, **params) -> tuple[FuelModel, DataFrame, DataFrame]:
+          rows_per_partition: int = 500_000, **params) -> tuple[FuelModel, DataFrame, DataFrame]:
     """Fit on a seeded split of rows with known litres; returns the model and the (train, test) frames.
 
     With ``stage_path`` the prepared rows (inputs, label, split) are written there
@@ -89,7 +91,7 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path:
     ``rows_per_partition``-sized partitions and sorted there: the model follows the data and the
     seed, not the cluster.
     """
-    codes = encode_categories(df).persist()
+    codes = encode_categories(df).checkpoint()
     cores = df.sparkSession.sparkContext.defaultParallelism
     # Build the inputs in parallel; with a stage path, write enough files that
     # reading them back is parallel too (each file is one unsplittable piece).
@@ -101,7 +103,7 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path:
         data.write.mode("overwrite").parquet(stage_path)
         data = df.sparkSession.read.parquet(stage_path)
     # MLlib caches the training rows itself; the frame is not cached twice.
-    parts = max(4, -(-data.count() // rows_per_partition))
+    parts = max(LEAST_PARTITIONS, -(-data.count() // rows_per_partition))
     data = data.repartition(parts, F.xxhash64(*data.columns)).sortWithinPartitions(*data.columns)
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")

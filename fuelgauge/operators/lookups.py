@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgauge.session import shared_dir
 
-# A lookup side is broadcast only when its row count is at most this.
+# A lookup side is broadcast only when it has at most so many rows, and so many bytes in them.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: texts by their length, numbers and dates 8."""
+    size = F.lit(0).cast("bigint")
+    for name, kind in df.dtypes:
+        flat = kind in ("string", "binary")
+        nested = kind.startswith(("array", "map", "struct", "variant"))
+        size = size + (F.coalesce(F.octet_length(F.col(f"`{name}`") if flat else F.to_json(F.struct(f"`{name}`"))), F.lit(0))
+                       if flat or nested else F.lit(8))
+    return size
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows of at most ``max_bytes`` together; looks at ``max_rows + 1`` rows at most."""
+    rows, size = df.select(_row_bytes(df).alias("size")).limit(max_rows + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: With these, CSV texts come back as they were: blanks, line breaks, quotes and backslashes included.
+EXACT_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A CSV report as it was written by :func:`write_report`; without a schema all columns are texts."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.options(**EXACT_TEXT, multiLine=True).csv(path)
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,9 +69,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        # Keep text exactly as stored: the CSV writer trims blanks unless told not to.
-        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+        writer.options(**EXACT_TEXT).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -80,7 +88,6 @@ def read_report(
     """
     for path in paths:
         if is_complete(spark, path):
-            reader = spark.read.schema(schema)
-            df = reader.option("header", True).csv(path) if fmt == "csv" else reader.format(fmt).load(path)
+            df = read_exact_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
             return df.orderBy(*order_by) if order_by else df
     return None

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from fuelgauge.schema import DOUBLE_COLUMNS, LOG_COLUMNS, LOG_SCHEMA
 from fuelgauge.session import spread_rows
 
-# Stands for a separating comma while a quoted line is cut: the ASCII unit separator, which CSV files do not hold.
-CUT = "\x1f"
+# Stands for a separating comma while a quoted line is cut.  Where a text holds the mark itself, it is escaped meanwhile.
+CUT, ESCAPE = "\x1f", "\x1e"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 NULL_TOKENS = ["", "N/A"]
@@ -44,8 +44,12 @@ def split_fields(line: Column) -> Column:
     # A comma separates fields when an even number of quotes follows it.  Cutting the line at its
     # quotes gives the stretches where that holds, in time proportional to its length.
     # The stretches are counted from the end, so the array is turned around for that.
-    from_end = F.transform(F.reverse(F.split(line, '"', -1)), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", CUT)).otherwise(s))
-    parts = F.when(F.contains(line, F.lit('"')), F.split(F.array_join(F.reverse(from_end), '"'), CUT, -1)).otherwise(F.split(line, ",", -1))
+    marked = F.contains(line, F.lit(CUT)) | F.contains(line, F.lit(ESCAPE))
+    plain = F.when(marked, F.replace(F.replace(line, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(CUT), F.lit(ESCAPE + "1"))).otherwise(line)
+    from_end = F.transform(F.reverse(F.split(plain, '"', -1)), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", CUT)).otherwise(s))
+    cut = F.split(F.array_join(F.reverse(from_end), '"'), CUT, -1)
+    restored = F.transform(cut, lambda f: F.replace(F.replace(f, F.lit(ESCAPE + "1"), F.lit(CUT)), F.lit(ESCAPE + "0"), F.lit(ESCAPE)))
+    parts = F.when(F.contains(line, F.lit('"')), F.when(marked, restored).otherwise(cut)).otherwise(F.split(line, ",", -1))
     return F.transform(
         parts,
         lambda f: F.when(

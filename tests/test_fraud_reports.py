@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fuelgauge.operators import metrics
+from fuelgauge.operators import fraud, metrics
 
 # Three frauds of which two are flagged, five normal rows of which one is flagged, one row without a label.
 ROWS = [(1, 1)] * 2 + [(1, 0)] + [(0, 1)] + [(0, 0)] * 4 + [(None, 1)]
@@ -20,3 +20,29 @@ def test_precision_and_recall_without_flags_are_zero(spark):
     scored = spark.createDataFrame([(1, 0), (0, 0)], "Is_Fraud int, Anomaly int")
     row = metrics.precision_recall(scored, "Is_Fraud", "Anomaly").first()
     assert (row["precision"], row["recall"]) == (0.0, 0.0)
+
+
+def test_classification_report_by_hand(spark):
+    report = {r["class_name"]: tuple(r)[1:] for r in metrics.classification_report(
+        spark.createDataFrame(ROWS, "Is_Fraud int, Anomaly int")).collect()}
+    # Of 8 labelled rows 5 are normal: 4 are found among 5 not flagged.  3 are frauds: 2 are found among 3 flagged.
+    assert report == {
+        "Normal": (pytest.approx(4 / 5), pytest.approx(4 / 5), pytest.approx(4 / 5), 5),
+        "Fraud": (pytest.approx(2 / 3), pytest.approx(2 / 3), pytest.approx(2 / 3), 3),
+        "accuracy": (pytest.approx(6 / 8), pytest.approx(6 / 8), pytest.approx(6 / 8), 8),
+        "macro avg": (pytest.approx(11 / 15), pytest.approx(11 / 15), pytest.approx(11 / 15), 8),
+        "weighted avg": (pytest.approx(3 / 4), pytest.approx(3 / 4), pytest.approx(3 / 4), 8)}
+
+
+def test_classification_report_with_unequal_precision_and_recall(spark):
+    rows = [(1, 1), (0, 1), (0, 1), (0, 0)]
+    report = {r["class_name"]: tuple(r)[1:] for r in metrics.classification_report(
+        spark.createDataFrame(rows, "Is_Fraud int, Anomaly int")).collect()}
+    assert report["Normal"] == (1.0, pytest.approx(1 / 3), pytest.approx(1 / 2), 3)
+    assert report["Fraud"] == (pytest.approx(1 / 3), 1.0, pytest.approx(1 / 2), 1)
+    assert report["weighted avg"] == (pytest.approx(5 / 6), pytest.approx(1 / 2), pytest.approx(1 / 2), 4)
+
+
+def test_split_anomalies(spark):
+    flagged, normal = fraud.split_anomalies(spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, None)], "id int, Anomaly int"))
+    assert sorted(r["id"] for r in flagged.collect()) == [1, 3] and [r["id"] for r in normal.collect()] == [2]

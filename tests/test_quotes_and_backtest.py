@@ -20,6 +20,7 @@ def test_quote_rules(spark, small_dir, monkeypatch):
                         columns=["Vehicle_Type", "Fuel_Type", "City", "Route_Type"]).to_pylist()
     seen = {c: {r[c] for r in log} for c in ("Vehicle_Type", "Fuel_Type", "City", "Route_Type")}
     assert len(quotes) == len(trips)
+    quoted = 0
     for t in trips:
         q = quotes[t["request_id"]]
         km, mil, price = t["Distance_KM"], t["Mileage_KMPL"], t["Fuel_Price_Per_Liter_INR"]
@@ -32,8 +33,10 @@ def test_quote_rules(spark, small_dir, monkeypatch):
                                              "Maintenance_Cost_INR"))
         if unseen or missing:
             assert q["Predicted_Fuel_L"] is None and q["Estimated_Cost_INR"] is None
-        if q["Predicted_Fuel_L"] is not None:
+        else:
+            quoted += 1
             assert math.isclose(q["Estimated_Cost_INR"], q["Predicted_Fuel_L"] * price, rel_tol=1e-12)
+    assert quoted > len(trips) / 2
 
 
 def test_backtest_months(spark, small_dir):
