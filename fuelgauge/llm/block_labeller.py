@@ -262,17 +262,22 @@ def laid_out_anew(pages: Sequence[Sequence[Block]], versions: int = 4,
 
     A block of the page counts as main text if it stands in an ``article`` or ``main`` element
     and in none for other matter.  Other layouts put the same texts into other containers
-    and add reader comments, notices and lists whose texts come from other pages.
+    and add reader comments, notices and lists whose texts come from other pages.  If no page
+    has such an element, the other layouts alone are used, with any longer texts.
     """
     rng = np.random.default_rng(seed)
     pick = lambda items: items[int(rng.integers(len(items)))]
     split = [([b for b in page if MAIN_MARKUP & {*b[0]} and not OTHER_MARKUP & {*b[0]}], page) for page in pages]
+    marked = any(main for main, _ in split)
+    if not marked:
+        split = [([b for b in page if b[2] < 0.5 and len(b[1].split()) >= 8], page) for page in pages]
     split = [(main, page) for main, page in split if main]
     inputs, labels = [], []
     for main, page in split:
-        wanted = {id(b) for b in main}
-        inputs.append(block_inputs(page))
-        labels.append(np.array([id(b) in wanted for b in page], np.float32))
+        if marked:
+            wanted = {id(b) for b in main}
+            inputs.append(block_inputs(page))
+            labels.append(np.array([id(b) in wanted for b in page], np.float32))
         for _ in range(versions):
             outer = ("html", "body", *(() if rng.random() < 0.5 else ("div", pick((".wrapper", ".page", ".container", ".site")))))
             home = (*outer, *pick(MAIN_PATHS))
@@ -302,10 +307,10 @@ def laid_out_anew(pages: Sequence[Sequence[Block]], versions: int = 4,
 
 def fit_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample_pages: int = 200,
                  steps: int = 500) -> BlockLabeller:
-    """Train on at most ``sample_pages`` pages, chosen by a hash of the id among those with an article or main element."""
-    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    ids = [r[0] for r in marked.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-           .orderBy(F.xxhash64(id_col), id_col).limit(sample_pages).collect()]
+    """Train on at most ``sample_pages`` pages, chosen by a hash of the id; first those with an article or main element."""
+    marked = F.max(F.coalesce(F.col(html_col).rlike("(?i)<(article|main)[ >]"), F.lit(False))).alias("marked")
+    ids = [r[0] for r in pages.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(marked)
+           .orderBy(F.desc("marked"), F.xxhash64(id_col), id_col).limit(sample_pages).collect()]
     chosen = pages.where(F.col(id_col).isin(ids)).select(id_col, html_col).dropDuplicates([id_col]).collect() if ids else []
     inputs, labels = laid_out_anew([leaf_blocks(r[1]) for r in sorted(chosen, key=lambda r: str(r[0]))])
     return BlockLabeller().fit(inputs, labels, steps)

@@ -17,12 +17,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     compare exactly; runs of blank lines only never count as repeated.
 
     Texts of fewer lines, null texts and rows with a null id come back as they are.
-    Rows that share an id count as one document.  Columns, other than the text, and
-    the number of rows do not change.
+    Rows that share an id and the text count as one document, and rows that share only
+    the id as several, in an order of their own.  Columns, other than the text, and the
+    number of rows do not change.
     """
     k = window_lines
     lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines")).where(F.size("lines") >= k)
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("id"), F.split(text_col, "\n", -1).alias("lines")).where(F.size("lines") >= k)
     at = [lambda i, j=j: F.get("lines", i + j) for j in range(k)]
     hashes = F.transform(F.sequence(F.lit(0), F.size("lines") - k), lambda i: F.struct(
         i.alias("pos"), F.xxhash64(*[f(i) for f in at]).alias("h"), F.hash(*[f(i) for f in at]).alias("g"),
@@ -37,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ends = F.concat("__starts", F.array(F.size("__lines")))
     gaps = F.transform(F.arrays_zip(bounds.alias("a"), ends.alias("b")), lambda g: F.slice(
         "__lines", g["a"] + k + 1, F.greatest(F.lit(0), g["b"] - g["a"] - k)))
-    joined = docs.join(later.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left").withColumn(
+    later = later.select(F.col("id.id").alias("__id"), F.col("id.text").alias("__hash"), "__starts")
+    joined = docs.join(later, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__hash")), "left").withColumn(
         "__lines", F.when(F.col("__starts").isNotNull(), F.split(text_col, "\n", -1)))
     text = F.when(F.col("__starts").isNull() | F.col(text_col).isNull(), F.col(text_col)).otherwise(F.concat_ws("\n", F.flatten(gaps)))
     return joined.withColumn(text_col, text).select(*docs.columns)

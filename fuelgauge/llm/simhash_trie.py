@@ -62,16 +62,17 @@ def text_fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 4) -> DataFrame:
-    """``(id_col, fp)`` for every row: the fingerprint as a signed 64-bit integer."""
+    """``(id_col, fp, text_hash)`` for every row: the fingerprint as a signed 64-bit integer, and a hash of the text."""
     ship_package(docs.sparkSession)
-    rows = spread_rows(docs.select(id_col, text_col))
-    schema = rows.select(id_col).withColumn("fp", F.lit(0).cast("bigint")).schema
+    rows = spread_rows(docs.select(id_col, text_col)).withColumn("text_hash", F.xxhash64(text_col))
+    schema = rows.select(id_col, F.lit(0).cast("bigint").alias("fp"), "text_hash").schema
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
                               np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], [id_col, "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64)), batch.column(2)],
+                                             [id_col, "fp", "text_hash"])
 
     return rows.mapInArrow(hash_texts, schema)
 
@@ -212,7 +213,7 @@ def link_fingerprints(fps: DataFrame, max_bits: int = 4, task_rows: int = 1 << 1
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                           max_bits: int = 4, task_rows: int = 1 << 17) -> DataFrame:
-    """``(id_col, fp, component_id)`` for every row of ``docs``; other columns are not read.
+    """``(id_col, fp, component_id, text_hash)`` for every row of ``docs``; other columns are not read.
 
     ``component_id`` is the smallest id among all documents reachable over links.
     Null and empty texts have fingerprint 0 and link like any other.  Repeated rows
@@ -227,16 +228,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_fp = named.join(smallest, "component").select("fp", "component_id")
-    return hashed.join(by_fp, "fp").select(id_col, "fp", "component_id")
+    return hashed.join(by_fp, "fp").select(id_col, "fp", "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                          max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows with a null id are all kept, as nothing tells them apart.  Rows that repeat
-    a kept id are kept.
+    Rows with a null id are all kept, as nothing tells them apart.  Of rows that share an id
+    each is judged by its own text, so a text goes only where a near copy of it stays.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__id"), "text_hash").distinct()
+    return docs.join(copies, (F.col(id_col) == F.col("__id")) & (F.xxhash64(docs[text_col]) == copies["text_hash"]), "left_anti")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fuelgauge.session import shared_dir, ship_package, spread_rows
 
@@ -25,19 +26,30 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = (0).to_bytes(4, "little")
 WORDS_KEPT = 400_000
 INNER_SPACE = re.compile(r"\s \s")
+#: ``tiktoken`` gives up on longer white space.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 class WordIds(dict):
     """Token ids (little-endian, 4 bytes each) by word with its leading space; learns new words as they come."""
 
     def __init__(self, tokenizer_dir: str | None):
-        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+        self.folder = folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+        self.patient: Tokenizer | None = None
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.encoding.encode_ordinary(text))
+        ids = self.slow_ids(text) if LONG_SPACE.search(text) else self.encoding.encode_ordinary(text)
+        return b"".join(i.to_bytes(4, "little") for i in ids)
+
+    def slow_ids(self, text: str) -> list[int]:
+        """The same ids from the vocabulary's other form, which is slower and takes any text."""
+        if self.patient is None:
+            self.patient = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+            self.patient.encode_special_tokens = True
+        return self.patient.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:

@@ -19,7 +19,8 @@ from fuelgauge.session import shared_dir
 
 SEPARATOR = "\u001f"
 ORDER_BITS = 63
-BUCKET_BITS = 16
+#: A leaf's order is summed up in two steps of so many bits each.
+BUCKET_BITS = 8
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -125,13 +126,20 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column], weights: Mappi
 
     # Where the partial epoch ends: first the bucket of the order that holds the end, then the document in it.
     # A leaf may hold any share of the documents, so the leaves' small table is sent to them where its size allows.
-    ordered = (slim.join(broadcast_if_small(planned.where("rest > 0")), names).withColumn("order", order("full", "__id"))
-               .withColumn("bucket", F.shiftright("order", ORDER_BITS - BUCKET_BITS)))
-    running = Window.partitionBy(*names).orderBy("bucket")
-    ends = (ordered.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("in_bucket"))
-            .withColumn("end", F.sum("in_bucket").over(running)).where("end > rest")
-            .groupBy(*names).agg(F.min(F.struct("bucket", (F.col("end") - F.col("in_bucket")).alias("start"))).alias("b"))
-            .select(*names, "b.bucket", "b.start"))
+    ordered = slim.join(broadcast_if_small(planned.where("rest > 0")), names).withColumn("order", order("full", "__id"))
+    sums = (ordered.groupBy(*names, "rest", F.shiftright("order", ORDER_BITS - 2 * BUCKET_BITS).alias("bucket"))
+            .agg(F.sum("tokens").alias("tokens")).withColumn("wide", F.shiftright("bucket", BUCKET_BITS)))
+
+    def end_of(buckets: DataFrame, bucket: str, start: Column) -> DataFrame:
+        """The bucket in which each leaf's running sum, from ``start``, passes ``rest``, and the sum before it."""
+        end = start + F.sum("tokens").over(Window.partitionBy(*names).orderBy(bucket))
+        return (buckets.withColumn("end", end).where("end > rest").groupBy(*names)
+                .agg(F.min(F.struct(bucket, (F.col("end") - F.col("tokens")).alias("start"))).alias("b"))
+                .select(*names, f"b.{bucket}", "b.start"))
+
+    wide = end_of(sums.groupBy(*names, "rest", "wide").agg(F.sum("tokens").alias("tokens")), "wide", F.lit(0))
+    ends = end_of(sums.join(wide, [*names, "wide"]), "bucket", F.col("start"))
+    ordered = ordered.withColumn("bucket", F.shiftright("order", ORDER_BITS - 2 * BUCKET_BITS))
     within = Window.partitionBy(*names).orderBy("order", "__id")
     cuts = (ordered.join(ends, [*names, "bucket"])
             .withColumn("end", F.col("start") + F.sum("tokens").over(within)).where("end > rest")

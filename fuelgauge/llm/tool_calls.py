@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelgauge.operators.lookups import broadcast_if_small
 from fuelgauge.operators.ordering import global_row_number
 from fuelgauge.session import shared_dir
 
@@ -15,6 +16,31 @@ VARIANT_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUB
                  "object": "OBJECT<.*", "array": "ARRAY<.*", "null": "VOID"}
 
 
+#: Stand for an escaped backslash and an escaped quote; JSON texts hold neither character.
+BACKSLASH, QUOTE = "\x01", "\x02"
+
+
+def canonical_numbers(text: Column) -> Column:
+    """JSON text with each number in one form: ``100.0`` and ``1e2`` become ``100``, ``1.50`` becomes ``1.5``.
+
+    Whole numbers keep all their digits; others are taken as doubles, as far as these reach.
+    """
+    def one_form(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = (F.abs(number) < 1e15) & (number == F.floor(number))
+        finite = number.isNotNull() & (F.abs(number) < float("inf"))
+        return (F.when(~token.rlike("^-?[0-9]"), token).when(token == "-0", "0").when(token.rlike("^-?[0-9]+$"), token)
+                .when(finite & whole, number.try_cast("bigint").cast("string")).when(finite, number.cast("string")).otherwise(token))
+
+    # Cut at the quotes, every second piece lies outside of strings.
+    pieces = F.split(F.replace(F.replace(text, F.lit("\\\\"), F.lit(BACKSLASH)), F.lit('\\"'), F.lit(QUOTE)), '"', -1)
+    tokens = lambda piece: F.array_join(F.transform(F.regexp_extract_all(piece, F.lit("-?[0-9][0-9.eE+-]*|[^0-9-]+|-"), F.lit(0)), one_form), "")
+    joined = F.array_join(F.transform(pieces, lambda piece, i: F.when((i % 2 == 0) & piece.rlike("[0-9]"), tokens(piece)).otherwise(piece)), '"')
+    clean = F.replace(F.replace(joined, F.lit(QUOTE), F.lit('\\"')), F.lit(BACKSLASH), F.lit("\\\\"))
+    # Only these forms have more than one spelling.
+    return F.when(text.rlike("[0-9][.eE]|-0") & ~text.rlike(f"[{BACKSLASH}{QUOTE}]"), clean).otherwise(text)
+
+
 def argument_faults(name: Column, arguments: Column, text: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with a call, as sorted texts: ``json``, ``tool``, ``missing x``, ``type x``, ``value x``, ``unknown x``.
 
@@ -45,82 +71,111 @@ def argument_faults(name: Column, arguments: Column, text: Column, schemas: Mapp
 
 
 def _depths(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, depth)``: how many calls come before each along ``after``; null within a circle.
+    """``(conv_id, call_id, depth)``: the longest line of calls that come before each along ``after``; null at and behind a circle.
 
-    Every round doubles how far a call has looked back, so a chain of n calls takes log2(n) rounds.
+    ``steps`` leads from each call to those that come ``reach`` calls before it, and doubles its reach
+    every round, so a line of n calls takes log2(n) rounds.  In a line each call has one step;
+    where calls need several results, there can be as many as calls that far before.
     """
-    ids = calls.select("conv_id", F.col("call_id").alias("jump"))
-    state = (calls.select("conv_id", "call_id", F.col("after").alias("jump"))
-             .join(ids.withColumn("there", F.lit(1)), ["conv_id", "jump"], "left")
-             .select("conv_id", "call_id", F.when(F.col("there") == 1, F.col("jump")).alias("jump"),
-                     F.coalesce("there", F.lit(0)).cast("bigint").alias("depth")).checkpoint())
-    open_before = -1
-    while (still_open := state.where("jump is not null").count()) not in (0, open_before):
-        open_before = still_open
-        back = state.select("conv_id", F.col("call_id").alias("jump"), F.col("jump").alias("next"),
-                            F.col("depth").alias("more"))
-        state = (state.join(back, ["conv_id", "jump"], "left")
-                 .select("conv_id", "call_id", F.col("next").alias("jump"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint())
-    return state.select("conv_id", "call_id", F.when(F.col("jump").isNull(), F.col("depth")).alias("depth"))
+    ids = calls.select("conv_id", F.col("call_id").alias("before"))
+    steps = (calls.select("conv_id", "call_id", F.explode("after").alias("before")).distinct()
+             .join(ids.hint("shuffle_hash"), ["conv_id", "before"]).checkpoint())
+    depths = calls.select("conv_id", "call_id", F.lit(0).cast("bigint").alias("depth"))
+    most, reach = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0, 1
+    while reach <= most and not steps.isEmpty():
+        beyond = (steps.join(depths.select("conv_id", F.col("call_id").alias("before"), "depth").hint("shuffle_hash"), ["conv_id", "before"])
+                  .groupBy("conv_id", "call_id").agg((F.max("depth") + reach).alias("longer")))
+        depths = (depths.join(beyond.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+                  .select("conv_id", "call_id", F.greatest("depth", "longer").alias("depth")).checkpoint())
+        onward = steps.select("conv_id", F.col("call_id").alias("before"), F.col("before").alias("next"))
+        steps = (steps.join(onward.hint("shuffle_hash"), ["conv_id", "before"])
+                 .select("conv_id", "call_id", F.col("next").alias("before")).distinct().checkpoint())
+        reach *= 2
+    # A line longer than the conversation goes round in a circle.
+    endless = steps.select("conv_id", "call_id", F.lit(True).alias("endless")).distinct()
+    return depths.join(endless.hint("shuffle_hash"), ["conv_id", "call_id"], "left").select(
+        "conv_id", "call_id", F.when(F.col("endless").isNull(), F.col("depth")).alias("depth"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row for each tool call, with its result, in an order where each call follows those it needs.
 
     ``messages`` has ``conv_id``, ``turn``, ``text``, ``tool_calls`` (an array of
-    ``(id, name, arguments, after)``, where ``arguments`` is JSON text and ``after`` the id of a
-    call whose result this one needs, or null) and ``tool_call_id`` (set on a result).
+    ``(id, name, arguments, after)``, where ``arguments`` is JSON text and ``after`` an array of the
+    ids of calls whose results this one needs, or null) and ``tool_call_id`` (set on a result).
     Other columns are not read.
 
     Returned are ``conv_id``, ``position`` (from 1 in its conversation), ``call_id``, ``name``,
-    ``call_turn``, ``result_turn``, ``depth`` (calls that must come before), ``faults`` and
-    ``record``: the linked call as canonical JSON, with sorted keys and no white space.
+    ``call_turn``, ``result_turn``, ``depth`` (the longest line of calls that must come before),
+    ``faults`` and ``record``: the linked call as canonical JSON, with sorted keys, numbers in one
+    form and no white space.  Arguments that are no JSON stand there as a string.
 
     ``faults`` are those of :func:`argument_faults` and ``repeated id`` (only the first call
-    of an id gets the result), ``no result``, ``no call`` (a result alone), ``no id``, and
-    ``circle`` (calls that wait for each other; they come last).  Of several results of a
-    call the first counts.  An ``after`` that names no call is ignored.  Rows with a null
-    conversation are left out.  Calls and results meet in joins on conversation and id, and
-    positions come from a range sort, so one conversation may hold any part of the rows.
+    of an id gets the result), ``repeated result`` (a further result, in a row of its own),
+    ``no result``, ``no call`` (a result alone), ``no id``, and ``circle`` (calls that wait for each
+    other, or for such calls; they come last).  An ``after`` that names no call is ignored.  Rows
+    with a null conversation are left out; repeated rows count as repeated calls and results.
+
+    Calls and results are linked, ordered and numbered by ids and hashes alone.  Their texts are
+    shuffled once, when the first call and result of each id are brought together.
     """
     shared_dir(messages.sparkSession)
     messages = messages.where("conv_id is not null")
-    calls = (messages.select("conv_id", F.col("turn").alias("call_turn"), F.posexplode("tool_calls").alias("nth", "call"))
-             .select("conv_id", "call_turn", "nth", F.col("call.id").alias("call_id"), "call.name", "call.arguments",
-                     "call.after"))
-    firsts = (calls.where("call_id is not null").groupBy("conv_id", "call_id")
-              .agg(F.min(F.struct("call_turn", "nth", "after")).alias("first")))
-    results = (messages.where("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-               .agg(F.min(F.struct(F.col("turn").alias("result_turn"), "text")).alias("result")))
-    depths = _depths(firsts.select("conv_id", "call_id", "first.after"))
-    linked = firsts.join(results, ["conv_id", "call_id"], "full").join(depths, ["conv_id", "call_id"], "left")
-    is_first = F.struct("call_turn", "nth").eqNullSafe(F.struct("first.call_turn", "first.nth"))
-    # A repeated id has one row in `linked`, so each call stays one row.
-    rows = (calls.join(linked.where("first is not null"), ["conv_id", "call_id"], "left")
-            .withColumn("owner", F.coalesce(is_first & F.col("call_id").isNotNull(), F.lit(False)))
-            .withColumn("result", F.when(F.col("owner"), F.col("result"))).drop("first", "after")
-            .unionByName(linked.where("first is null").drop("first").withColumn("owner", F.lit(True)),
-                         allowMissingColumns=True))
-    parsed = F.try_parse_json("arguments")
-    is_call = F.col("call_turn").isNotNull() | F.col("nth").isNotNull()
+    calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("nth", "call")).select(
+        "conv_id", F.col("call.id").alias("call_id"), F.lit(0).alias("kind"), "turn", "nth", "call.name",
+        F.col("call.arguments").alias("text"), "call.after")
+    results = messages.where("tool_call_id is not null").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), F.lit(1).alias("kind"), "turn", F.lit(None).cast("int").alias("nth"),
+        F.lit(None).cast("string").alias("name"), "text", F.lit(None).cast("array<string>").alias("after"))
+    said = ["conv_id", "call_id", "kind", "turn", "nth", "name", "text"]
+    missing = [F.col(c).isNull() for c in said[3:]]
+    events = calls.union(results).withColumns({"h": F.xxhash64(*missing, *said, "after"), "g": F.xxhash64("after", *said[::-1], *missing)})
+    slim = events.drop("name", "text")
+    at = F.struct("turn", "nth", "h", "g")
+    is_call, is_result = F.col("kind") == 0, F.col("kind") == 1
+    pairs = (slim.where("call_id is not null").groupBy("conv_id", "call_id").agg(
+        F.min(F.when(is_call, F.struct("turn", "nth", "h", "g", "after"))).alias("call"), F.min(F.when(is_result, at)).alias("result"),
+        F.greatest(F.count_if(is_call), F.count_if(is_result)).alias("most")).checkpoint())
+    depths = _depths(pairs.where("call is not null").select("conv_id", "call_id", "call.after")).checkpoint()
+
+    # Further calls and results of an id, and calls without one.  Equal ones are counted.
+    several = pairs.where("most > 1").select("conv_id", "call_id", F.col("call.h").alias("h1"), F.col("result.h").alias("h2"))
+    same = ["conv_id", "call_id", "kind", "turn", "nth", "h", "g"]
+    further = (slim.join(broadcast_if_small(several), ["conv_id", "call_id"]).groupBy(*same, "h1", "h2").agg(F.count("*").alias("n"))
+               .withColumn("n", F.col("n") - F.coalesce((F.col("h") == F.when(is_call, F.col("h1")).otherwise(F.col("h2"))).cast("int"), F.lit(0)))
+               .where("n > 0").select(*same, "n")
+               .union(slim.where("call_id is null").groupBy(*same).agg(F.count("*").alias("n")).select(*same, "n"))
+               .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))).drop("n"))
+    first = pairs.select("conv_id", "call_id", F.lit(-1).alias("kind"), F.coalesce("call.turn", "result.turn").alias("turn"), "call.nth",
+                         F.lit(0).cast("bigint").alias("h"), F.lit(0).cast("bigint").alias("g"), F.lit(0).cast("bigint").alias("copy"))
+    rows = first.union(further).join(depths.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+    order = [F.col("conv_id"), F.col("depth").asc_nulls_last(), *map(F.col, ("turn", "nth", "call_id", "kind", "h", "g", "copy"))]
+    numbered = global_row_number(rows, order, "__at")
+    starts = numbered.groupBy("conv_id").agg(F.min("__at").alias("__start"))
+    placed = numbered.join(starts, "conv_id").withColumn("position", F.col("__at") - F.col("__start") + 1).drop("__at", "__start").checkpoint()
+
+    call_said, result_said = F.struct("turn", "name", "text"), F.struct("turn", "text")
+    texts = events.where("call_id is not null").groupBy("conv_id", "call_id").agg(
+        F.min_by(call_said, F.when(is_call, at)).alias("call"), F.min_by(result_said, F.when(is_result, at)).alias("result"))
+    linked = texts.join(placed.where("kind = -1").hint("shuffle_hash"), ["conv_id", "call_id"]).select(
+        "conv_id", "call_id", "kind", "position", "depth", "call", "result")
+    others = placed.where("kind >= 0").select("h", "g", "call_id", "kind", "position", "depth")
+    apart = (events.select("conv_id", "turn", "name", "text", "h", "g").join(
+        broadcast_if_small(others.select("h", "g").distinct()), ["h", "g"]).dropDuplicates(["h", "g"]).join(others, ["h", "g"]).select(
+        "conv_id", "call_id", "kind", "position", "depth", F.when(is_call, call_said).alias("call"), F.when(is_result, result_said).alias("result")))
+
+    has_call, main = F.col("call").isNotNull(), F.col("kind") == -1
     state = F.filter(F.array(
-        F.when(~is_call, "no call"), F.when(is_call & F.col("call_id").isNull(), "no id"),
-        F.when(~F.col("owner") & F.col("call_id").isNotNull(), "repeated id"),
-        F.when(is_call & F.col("owner") & F.col("result").isNull(), "no result"),
-        F.when(is_call & F.col("call_id").isNotNull() & F.col("depth").isNull(), "circle")), lambda x: x.isNotNull())
-    faults = F.when(is_call, argument_faults(F.col("name"), F.col("parsed"), F.col("arguments"), schemas)).otherwise(
+        F.when(main & ~has_call, "no call"), F.when(is_call & F.col("call_id").isNull(), "no id"),
+        F.when(is_call & F.col("call_id").isNotNull(), "repeated id"), F.when(is_result, "repeated result"),
+        F.when(main & has_call & F.col("result").isNull(), "no result"),
+        F.when(has_call & F.col("call_id").isNotNull() & F.col("depth").isNull(), "circle")), lambda x: x.isNotNull())
+    found = linked.union(apart).withColumn("arguments", canonical_numbers(F.col("call.text")))
+    found = found.withColumn("parsed", F.try_parse_json("arguments"))
+    faults = F.when(has_call, argument_faults(F.col("call.name"), F.col("parsed"), F.col("arguments"), schemas)).otherwise(
         F.array().cast("array<string>"))
     # Fields stand in the order of their names, and a variant writes its keys sorted.
-    record = F.to_json(F.struct("parsed", F.col("call_id").alias("id"), "name", F.col("result.text").alias("result")))
-    rows = (rows.withColumn("parsed", parsed)
-            .select("conv_id", "call_id", "name", "call_turn", "nth", F.col("result.result_turn").alias("result_turn"),
-                    "depth", F.concat(state, faults).alias("faults"),
-                    F.regexp_replace(record, r'^\{"parsed":', '{"arguments":').alias("record")))
-    order = [F.col("conv_id"), F.col("depth").asc_nulls_last(), F.coalesce("call_turn", "result_turn"), F.col("nth"),
-             F.col("call_id"), F.col("record")]
-    numbered = global_row_number(rows, order, "__at")
-    starts = numbered.groupBy("conv_id").agg(F.min("__at").alias("__start"))
-    return numbered.join(starts, "conv_id").select(
-        "conv_id", (F.col("__at") - F.col("__start") + 1).alias("position"), "call_id", "name", "call_turn", "result_turn",
-        "depth", "faults", "record")
+    record = F.to_json(F.struct(F.coalesce("parsed", F.col("call.text").cast("variant")).alias("arguments"), F.col("call_id").alias("id"),
+                                F.col("call.name").alias("name"), F.col("result.text").alias("result")))
+    return found.select("conv_id", "position", "call_id", "call.name", F.col("call.turn").alias("call_turn"),
+                        F.col("result.turn").alias("result_turn"), "depth", F.concat(state, faults).alias("faults"), record.alias("record"))

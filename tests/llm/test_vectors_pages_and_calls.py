@@ -166,11 +166,11 @@ def test_main_text_in_known_and_new_layouts(spark):
 
 SCHEMAS = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}, "unit": {"type": "string", "enum": ["m", "km"]}},
                    "required": ["a", "b"], "additionalProperties": False}}
-MESSAGES = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string,after:string>>, tool_call_id string, name string"
+MESSAGES = "conv_id long, turn long, text string, tool_calls array<struct<id:string,name:string,arguments:string,after:array<string>>>, tool_call_id string, name string"
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
-    call = lambda i, args, after=None, name="add": (i, name, args, after)
+    call = lambda i, args, after=None, name="add": (i, name, args, after and [after])
     rows = [
         (1, 0, None, [call("late", '{"b": 2.5, "a": 1}', "early")], None), (1, 1, "3.5", None, "late"),
         (1, 2, None, [call("early", '{"a":1,"b":2,"unit":"m"}'), call("x", '{"a":"1","c":[2, {"z":1,"y":2}]}')], None),
@@ -179,7 +179,9 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (2, 1, None, [call(None, "{}", None, "other")], None), (None, 0, None, [call("n", "{}")], None), (3, 0, "talk", None, None)]
     df = spark.createDataFrame([(*r, "clash") for r in rows], MESSAGES)
     got = {(r.conv_id, r.position): r for r in link_tool_calls(df, SCHEMAS).collect()}
-    assert len(got) == 8
+    assert len(got) == 9
+    assert next(r.record for r in got.values() if r.faults == ["repeated result"]) == '{"id":"early","result":"again"}'
+    assert '"arguments":"not json"' in next(r.record for r in got.values() if "json" in r.faults)
     first, last = (next(r for r in got.values() if r.call_id == i) for i in ("early", "late"))
     assert first.position < last.position and (first.depth, last.depth) == (0, 1)
     assert last.record == '{"arguments":{"a":1,"b":2.5},"id":"late","name":"add","result":"3.5"}'
@@ -196,7 +198,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
 
 
 def test_long_chain_of_calls(spark):
-    rows = [(1, n - i, None, [(f"c{i}", "add", '{"a":1,"b":1}', f"c{i - 1}" if i else None)], None, None)
+    rows = [(1, n - i, None, [(f"c{i}", "add", '{"a":1,"b":1}', [f"c{i - 1}"] if i else None)], None, None)
             for n in (50,) for i in range(n)]
     got = link_tool_calls(spark.createDataFrame(rows, MESSAGES), SCHEMAS).orderBy("position").collect()
     assert [r.call_id for r in got] == [f"c{i}" for i in range(50)] and [r.depth for r in got] == list(range(50))
