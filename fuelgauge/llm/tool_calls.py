@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fuelgauge.operators.lookups import broadcast_if_small
 from fuelgauge.operators.ordering import global_row_number
-from fuelgauge.session import shared_dir
+from fuelgauge.session import shared_dir, work_path
 
 #: The types that a JSON value's variant type may have to count as each schema type.
 VARIANT_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN",
@@ -70,31 +71,44 @@ def argument_faults(name: Column, arguments: Column, text: Column, schemas: Mapp
     return F.when(no_object, F.array(F.lit("json"))).otherwise(F.coalesce(known, F.array(F.lit("tool"))))
 
 
-def _depths(calls: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, depth)``: the longest line of calls that come before each along ``after``; null at and behind a circle.
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written below the session's shared folder and read back, which cuts its plan."""
+    path = work_path(df.sparkSession, "tool_calls", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    ``steps`` leads from each call to those that come ``reach`` calls before it, and doubles its reach
-    every round, so a line of n calls takes log2(n) rounds.  In a line each call has one step;
-    where calls need several results, there can be as many as calls that far before.
+
+def _waits(calls: DataFrame) -> DataFrame:
+    """``(conv_id, call_id, due, depth)`` for ``calls(conv_id, call_id, place, after)``: when each call can run.
+
+    ``due`` is the latest place in the log among the call and all that it needs, and ``depth`` how many
+    calls, one after the other, lie between the one at that place and this.  In order of (due, depth)
+    every call follows what it needs.  Both are null at and behind a circle.
+
+    A call logged after all that it needs is due at its own place, so an ordinary log takes one round;
+    otherwise there are as many rounds as calls in the longest line logged before what they need.
+    Each round looks only at calls that wait for one whose time has changed, once for every ``after``.
     """
-    ids = calls.select("conv_id", F.col("call_id").alias("before"))
-    steps = (calls.select("conv_id", "call_id", F.explode("after").alias("before")).distinct()
-             .join(ids.hint("shuffle_hash"), ["conv_id", "before"]).checkpoint())
-    depths = calls.select("conv_id", "call_id", F.lit(0).cast("bigint").alias("depth"))
-    most, reach = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0, 1
-    while reach <= most and not steps.isEmpty():
-        beyond = (steps.join(depths.select("conv_id", F.col("call_id").alias("before"), "depth").hint("shuffle_hash"), ["conv_id", "before"])
-                  .groupBy("conv_id", "call_id").agg((F.max("depth") + reach).alias("longer")))
-        depths = (depths.join(beyond.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-                  .select("conv_id", "call_id", F.greatest("depth", "longer").alias("depth")).checkpoint())
-        onward = steps.select("conv_id", F.col("call_id").alias("before"), F.col("before").alias("next"))
-        steps = (steps.join(onward.hint("shuffle_hash"), ["conv_id", "before"])
-                 .select("conv_id", "call_id", F.col("next").alias("before")).distinct().checkpoint())
-        reach *= 2
-    # A line longer than the conversation goes round in a circle.
-    endless = steps.select("conv_id", "call_id", F.lit(True).alias("endless")).distinct()
-    return depths.join(endless.hint("shuffle_hash"), ["conv_id", "call_id"], "left").select(
-        "conv_id", "call_id", F.when(F.col("endless").isNull(), F.col("depth")).alias("depth"))
+    sizes = calls.groupBy("conv_id").agg(F.count("*").alias("size"))
+    needs = _stored(calls.select("conv_id", "call_id", F.explode("after").alias("before")).distinct())
+    time = F.struct(F.lit(False).alias("endless"), F.col("place").alias("due"), F.lit(0).cast("bigint").alias("depth"))
+    state = _stored(calls.join(sizes.hint("shuffle_hash"), "conv_id").select(
+        "conv_id", "call_id", "place", "size", time.alias("time"), F.lit(True).alias("moved")))
+    never = F.struct(F.lit(True).alias("endless"), F.lit(None).cast(state.schema["place"].dataType).alias("due"),
+                     F.lit(0).cast("bigint").alias("depth"))
+    while not (moved := state.where("moved")).isEmpty():
+        later = F.when(F.col("time.endless"), never).otherwise(
+            F.struct(F.lit(False).alias("endless"), F.col("time.due").alias("due"), (F.col("time.depth") + 1).alias("depth")))
+        offers = (needs.join(moved.select("conv_id", F.col("call_id").alias("before"), later.alias("offer")).hint("shuffle_hash"),
+                             ["conv_id", "before"]).groupBy("conv_id", "call_id").agg(F.max("offer").alias("offer")))
+        latest = F.greatest("time", "offer")
+        # A call that waits for itself, or for a longer line than there are calls, never runs.
+        circle = ~latest["endless"] & (latest["depth"] > 0) & ((latest["due"] == F.col("place")) | (latest["depth"] >= F.col("size")))
+        state = _stored(state.join(offers.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+                        .withColumn("new", F.when(circle, never).otherwise(latest))
+                        .select("conv_id", "call_id", "place", "size", F.col("new").alias("time"),
+                                (~F.col("new").eqNullSafe(F.col("time"))).alias("moved")))
+    return state.select("conv_id", "call_id", "time.due", F.when(~F.col("time.endless"), F.col("time.depth")).alias("depth"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -106,7 +120,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     Other columns are not read.
 
     Returned are ``conv_id``, ``position`` (from 1 in its conversation), ``call_id``, ``name``,
-    ``call_turn``, ``result_turn``, ``depth`` (the longest line of calls that must come before),
+    ``call_turn``, ``result_turn``, ``depth`` (0 for a call logged after all that it needs, else how many
+    calls, one after the other, lead to it from the latest-logged one that it waits for),
     ``faults`` and ``record``: the linked call as canonical JSON, with sorted keys, numbers in one
     form and no white space.  Arguments that are no JSON stand there as a string.
 
@@ -136,7 +151,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     pairs = (slim.where("call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min(F.when(is_call, F.struct("turn", "nth", "h", "g", "after"))).alias("call"), F.min(F.when(is_result, at)).alias("result"),
         F.greatest(F.count_if(is_call), F.count_if(is_result)).alias("most")).checkpoint())
-    depths = _depths(pairs.where("call is not null").select("conv_id", "call_id", "call.after")).checkpoint()
+    place = F.struct("call.turn", "call.nth", "call.h", "call.g").alias("place")
+    depths = _waits(pairs.where("call is not null").select("conv_id", "call_id", place, "call.after"))
 
     # Further calls and results of an id, and calls without one.  Equal ones are counted.
     several = pairs.where("most > 1").select("conv_id", "call_id", F.col("call.h").alias("h1"), F.col("result.h").alias("h2"))
@@ -148,11 +164,15 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))).drop("n"))
     first = pairs.select("conv_id", "call_id", F.lit(-1).alias("kind"), F.coalesce("call.turn", "result.turn").alias("turn"), "call.nth",
                          F.lit(0).cast("bigint").alias("h"), F.lit(0).cast("bigint").alias("g"), F.lit(0).cast("bigint").alias("copy"))
-    rows = first.union(further).join(depths.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-    order = [F.col("conv_id"), F.col("depth").asc_nulls_last(), *map(F.col, ("turn", "nth", "call_id", "kind", "h", "g", "copy"))]
+    rows = first.union(further).join(depths.withColumn("called", F.lit(True)).hint("shuffle_hash"), ["conv_id", "call_id"], "left").withColumn(
+        "lone", F.col("called").isNull()).drop("called")
+    # Results alone and calls without an id keep their own place.
+    alone = F.when(F.col("call_id").isNull() | F.col("due").isNotNull() | F.col("lone"), 0).otherwise(1)
+    due = F.coalesce("due", F.struct("turn", "nth", "h", "g"))
+    order = [F.col("conv_id"), alone, due, F.col("depth").asc_nulls_first(), *map(F.col, ("turn", "nth", "call_id", "kind", "h", "g", "copy"))]
     numbered = global_row_number(rows, order, "__at")
     starts = numbered.groupBy("conv_id").agg(F.min("__at").alias("__start"))
-    placed = numbered.join(starts, "conv_id").withColumn("position", F.col("__at") - F.col("__start") + 1).drop("__at", "__start").checkpoint()
+    placed = numbered.join(starts, "conv_id").withColumn("position", F.col("__at") - F.col("__start") + 1).drop("__at", "__start", "due", "lone").checkpoint()
 
     call_said, result_said = F.struct("turn", "name", "text"), F.struct("turn", "text")
     texts = events.where("call_id is not null").groupBy("conv_id", "call_id").agg(

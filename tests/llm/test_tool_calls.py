@@ -26,16 +26,17 @@ def plain_links(messages):
         if answers is not None:
             talks[conv][1][answers].append((turn, text))
     for conv, (calls, results) in talks.items():
-        firsts = {i: min(found)[4] for i, found in calls.items() if i is not None}
+        firsts = {i: min(found) for i, found in calls.items() if i is not None}
 
-        def depth(i, above=()):
+        def time(i, above=()):
+            """(latest place among the call and what it needs, calls from there to this one); None if it never comes."""
             if i in above:
                 return None
-            before = [depth(x, (*above, i)) for x in firsts[i] if x in firsts]
-            return None if None in before else 1 + max(before, default=-1)
+            before = [time(x, (*above, i)) for x in firsts[i][4] if x in firsts]
+            return None if None in before else max([(firsts[i][:2], 0), *((due, n + 1) for due, n in before)])
 
         def row(i, call, result, faults):
-            d = depth(i) if i in firsts else None
+            d = (time(i) or (None, None))[1] if i in firsts else None
             record = {"id": i, "result": result and result[1]}
             if call:
                 try:
@@ -88,8 +89,14 @@ def test_links_match_plain_python(spark):
     for conv in range(40):
         rows = sorted((r for r in got if r.conv_id == conv), key=lambda r: r.position)
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
-        depths = [r.depth if r.depth is not None else len(rows) for r in rows]
-        assert depths == sorted(depths)
+        at = {r.call_id: r.position for r in rows if r.call_turn is not None and "repeated id" not in r.faults}
+        needs = defaultdict(list)
+        for _, turn, _, calls, _ in sorted((m for m in messages if m[0] == conv), key=lambda m: m[1]):
+            for i, _, _, after in calls or ():
+                needs.setdefault(i, after or [])
+        stuck = {r.call_id for r in rows if "circle" in r.faults}
+        assert all(at[x] < at[i] for i in at if i is not None and i not in stuck for x in needs[i] if x in at)
+        assert all(at[x] < at[i] for x in at if x not in stuck for i in stuck)
 
 
 @pytest.mark.parametrize("text, wanted", [
