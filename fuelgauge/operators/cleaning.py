@@ -92,3 +92,17 @@ def clean_fuel_log(df: DataFrame) -> DataFrame:
     """Drop incomplete, duplicate and impossible entries over the sixteen log columns."""
     # Filters commute with de-duplication, so they run first and shrink the shuffle.
     return drop_duplicate_entries(keep_positive(drop_incomplete(log_columns(df))))
+
+
+def repair_litres(df: DataFrame) -> DataFrame:
+    """Litres entered a hundred times too large become a hundredth, where only that fits the bill.
+
+    Adds ``Litres_Repaired``.  Entries whose bill fits the litres, or neither amount, stay as they are.
+    """
+    litres = F.col("Fuel_Quantity_Liters")
+
+    def fits(amount: Column) -> Column:
+        return F.coalesce(F.abs(F.col("Total_Fuel_Cost_INR") - amount * F.col("Fuel_Price_Per_Liter_INR")) <= 0.01, F.lit(False))
+
+    return df.withColumn("Litres_Repaired", ~fits(litres) & fits(litres / 100)).withColumn(
+        "Fuel_Quantity_Liters", F.when(F.col("Litres_Repaired"), litres / 100).otherwise(litres))

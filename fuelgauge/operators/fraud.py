@@ -187,3 +187,15 @@ def alert_summary(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("Anomaly") == 1).alias("alerts"),
         F.min(F.when(F.col("Anomaly") == 1, F.col("Anomaly_Score"))).alias("min_alert_score"),
     )
+
+
+def explain_alerts(scored: DataFrame, det: FraudDetector) -> DataFrame:
+    """The alerts with the feature that lies furthest from its mean over all entries, in standard deviations."""
+    alerts, _ = split_anomalies(scored)
+    feats = anomaly_feature_columns(alerts, _means_frame(scored.sparkSession, det))
+    # Of equally unusual features the first counts.
+    found = [F.struct(F.abs(standardize_column(f, m, s)).alias("size"), F.lit(-i).alias("nth"), F.lit(name).alias("Reason"),
+                      F.col(f).alias("Feature_Value"), F.lit(float(m)).alias("Usual_Value"), standardize_column(f, m, s).alias("Deviation"))
+             for i, (f, name, (m, s)) in enumerate(zip(FEATURES, ANOMALY_FEATURES, det.moments))]
+    return feats.withColumn("most", F.array_max(F.array(*found))).select(
+        *ALERT_COLUMNS, "most.Reason", "most.Feature_Value", "most.Usual_Value", "most.Deviation")

@@ -16,7 +16,7 @@ from fuelgauge.functions.formatting import format_compact, format_inr, format_me
 from fuelgauge.functions.scalars import clean_double, safe_ratio
 from fuelgauge.operators import aggregates as agg
 from fuelgauge.operators import (cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking,
-                                 spelling)
+                                 spelling, trends)
 from fuelgauge.plans.loading import append_new_uploads, committed_rows, show_reports
 from fuelgauge.plans.store import job_key, last_saved, materialize, output_path
 from fuelgauge.schema import ENTRY_COLUMNS, LOG_COLUMNS
@@ -732,3 +732,38 @@ def fuel_model_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuel_model.predict(model, test).withColumn(
         "Expected_Fuel_L", safe_ratio("Distance_KM", "Mileage_KMPL")).select(
         *ENTRY_COLUMNS, "Predicted_Fuel_L", "Expected_Fuel_L")
+
+
+# ---------------------------------------------------------------- corrections, trends and suggestions
+
+def repair_litres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every entry, with litres that were entered a hundred times too large put right by the bill."""
+    return cleaning.repair_litres(_entries(spark, base_dir)).select(*ENTRY_COLUMNS, "Litres_Repaired")
+
+
+def late_cost_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's cost grew as late entries were loaded."""
+    return trends.late_cost_by_month(_entries(spark, base_dir))
+
+
+def mileage_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles by how their mileage changes over the months, worst first."""
+    return trends.mileage_trends(_entries(spark, base_dir))
+
+
+def explain_cost_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cost per fuel type against the year before: effects of distance, consumption and price."""
+    log = spelling.normalize_names(cleaning.repair_litres(_entries(spark, base_dir)), tables.city_states(spark, base_dir))
+    return trends.explain_cost_change(log)
+
+
+def explain_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fraud alert with its most unusual feature and what would be usual."""
+    det, _ = fitted_fraud_detector(spark, base_dir)
+    return fraud.explain_alerts(_scored(spark, base_dir), det)
+
+
+def suggest_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most efficient vehicles that suit each requested trip, with the litres each would need."""
+    log = _entries(spark, base_dir)
+    return ranking.suggest_vehicles(tables.trip_requests(spark, base_dir), log, ranking.rank_vehicles_by_type(log))
