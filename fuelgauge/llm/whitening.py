@@ -130,9 +130,10 @@ def whiten_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     the whole numbers of :func:`whole_steps`.
 
     Rows whose vector is null or empty or holds null, NaN or infinite components are left out,
-    and so are vectors of another length than most or with components of 2 ** 36 or more.  Repeated rows are fitted once and each get
-    their rows; a null id stays.  Components without variance are left out, so equal vectors
-    only, or no vector at all, give an empty result.  Other columns are not read.
+    and so are vectors of another length than most or with components of 2 ** 36 or more.
+    Repeated rows are fitted once and each get their rows; a null id stays.  Components without
+    variance are left out, so equal vectors only, or no vector at all, give an empty result.
+    Other columns are not read.
     """
     spark = vectors.sparkSession
     rows = (vectors.where(is_finite_vector(vector_col)).select(F.col(id_col), whole_steps(vector_col).alias("__x"))
