@@ -17,7 +17,7 @@ from fuelgauge.functions.scalars import clean_double, safe_ratio
 from fuelgauge.operators import aggregates as agg
 from fuelgauge.operators import (cleaning, features, forecaster, fraud, fuel_model, injection, lookups, metrics, ranking,
                                  spelling, trends)
-from fuelgauge.plans.loading import append_new_uploads, committed_rows, show_reports
+from fuelgauge.plans.loading import append_new_uploads, committed_rows, replace_corrected_uploads, show_reports
 from fuelgauge.plans.store import job_key, last_saved, materialize, output_path
 from fuelgauge.schema import ENTRY_COLUMNS, LOG_COLUMNS
 from fuelgauge.sources import tables
@@ -626,6 +626,12 @@ def load_new_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
                               _loads_root(spark, base_dir))
 
 
+def apply_corrected_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fuel log after files that were sent again under their old upload id have replaced their entries."""
+    root = output_path(spark, "tables", "corrected_log", job_key(spark, [_entries_path(base_dir)]))
+    return replace_corrected_uploads(spark, _entries(spark, base_dir), tables.fuel_uploads(spark, base_dir), root)
+
+
 def refresh_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load new uploads, write the vehicle ranking of the grown log and show how each vehicle moved."""
     log = load_new_uploads(spark, base_dir)
