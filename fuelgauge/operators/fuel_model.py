@@ -1,114 +1,76 @@
-"""Litres-per-entry regression with MLlib gradient-boosted trees.
+"""Litres-per-entry regression with gradient-boosted trees.
 
 Thirteen inputs: month, weekday and quarter of the date; codes of vehicle type,
 fuel type, city and state; price, km, mileage and maintenance; codes of
 department and route.  Category codes come from ``encode_categories`` over all
 rows and are plain numbers to the trees (ordered splits, as integer-coded
 features are in other boosted-tree libraries).  Missing numeric inputs are
-filled by an ``Imputer`` fitted inside the pipeline.
-
-Boosting settings map onto ``GBTRegressor``: MLlib fits each tree to twice the
-residual (the gradient of squared error), so a shrinkage of ``rate`` per tree
-is ``stepSize = rate / 2``; row subsampling is ``subsamplingRate`` and feature
-subsampling ``featureSubsetStrategy`` (per node).
+filled with the mean of the training rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgauge.functions.scalars import clean_double
 from fuelgauge.session import spread_rows
+from fuelgauge.operators.boosted_trees import BoostedTrees, fit_boosted_trees
 from fuelgauge.operators.features import PREDICTION_FEATURES, encode_categories, prediction_feature_columns, \
-    split_train_test
+    row_hash, split_train_test
 
 X_COLS = [f"x_{n}" for n in PREDICTION_FEATURES]
-#: Training rows are dealt out to so many tasks at least, whatever the cluster.
-LEAST_PARTITIONS = 8
 
 
 @dataclass
 class FuelModel:
-    pipeline: PipelineModel
+    pipeline: BoostedTrees
     codes: DataFrame
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.save(self.codes.sparkSession, f"{path}/pipeline")
         self.codes.coalesce(1).write.mode("overwrite").parquet(f"{path}/category_codes")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FuelModel":
-        return FuelModel(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/category_codes"))
+        return FuelModel(BoostedTrees.load(spark, f"{path}/pipeline"), spark.read.parquet(f"{path}/category_codes"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Importance of each of the 13 inputs (they sum to 1)."""
-        gbt = self.pipeline.stages[-1]
-        vals = gbt.featureImportances.toArray().tolist()
+        vals = self.pipeline.inputs["importance"]
         return spark.createDataFrame(
             [(name, float(v)) for name, v in zip(PREDICTION_FEATURES, vals)], "feature string, importance double")
 
 
-def build_pipeline(trees: int = 300, depth: int = 6, rate: float = 0.05, subsample: float = 0.8,
-                   colsample: float = 0.8, seed: int = 42, max_bins: int = 64, checkpoint_every: int = 25) -> Pipeline:
-    """Imputer, assembler and boosted trees.
-
-    The running prediction error is checkpointed every ``checkpoint_every`` trees
-    (to the session's checkpoint folder), which bounds the lineage a lost
-    executor has to recompute; a per-level node-id cache is not used, as on
-    these few features it costs more than it saves.
-    """
-    imputed = [f"{c}_i" for c in X_COLS]
-    return Pipeline(stages=[
-        Imputer(inputCols=X_COLS, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="features_vec"),
-        GBTRegressor(featuresCol="features_vec", labelCol="label", predictionCol="prediction",
-                     maxIter=trees, maxDepth=depth, stepSize=rate / 2.0, subsamplingRate=subsample,
-                     featureSubsetStrategy=str(colsample), seed=seed, maxBins=max_bins, cacheNodeIds=False,
-                     checkpointInterval=checkpoint_every),
-    ])
-
-
 def model_frame(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Input columns plus the 13 ``x_`` inputs as doubles."""
     return prediction_feature_columns(df, codes)
 
 
 def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path: str | None = None,
-          rows_per_partition: int = 500_000, **params) -> tuple[FuelModel, DataFrame, DataFrame]:
+          **params) -> tuple[FuelModel, DataFrame, DataFrame]:
     """Fit on a seeded split of rows with known litres; returns the model and the (train, test) frames.
 
     With ``stage_path`` the prepared rows (inputs, label, split) are written there
-    once and training reads them back, so the imputer, the tree metadata and the
-    cached training set do not each re-run the code joins.
-
-    MLlib draws its row samples by partition, so the rows are dealt out by a content hash into
-    ``rows_per_partition``-sized partitions and sorted there: the model follows the data and the
-    seed, not the cluster.
+    once and training reads them back, so its passes do not each re-run the code joins.
     """
     codes = encode_categories(df).checkpoint()
     cores = df.sparkSession.sparkContext.defaultParallelism
     # Build the inputs in parallel; with a stage path, write enough files that
     # reading them back is parallel too (each file is one unsplittable piece).
     base = spread_rows(df.filter(clean_double("Fuel_Quantity_Liters").isNotNull()), 2 * cores)
-    split = split_train_test(base, test_fraction, seed)
+    split = split_train_test(base, test_fraction, seed).withColumn("row_key", row_hash(base, seed + 1))
     data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters"))
     if stage_path is not None:
-        data = data.select(*X_COLS, "label", "split")
+        data = data.select(*X_COLS, "label", "split", "row_key")
         data.write.mode("overwrite").parquet(stage_path)
         data = df.sparkSession.read.parquet(stage_path)
-    # MLlib caches the training rows itself; the frame is not cached twice.
-    parts = max(LEAST_PARTITIONS, -(-data.count() // rows_per_partition))
-    data = data.repartition(parts, F.xxhash64(*data.columns)).sortWithinPartitions(*data.columns)
     train_df = data.filter(F.col("split") == "train")
     test_df = data.filter(F.col("split") == "test")
-    pipeline = build_pipeline(seed=seed, **params).fit(train_df)
-    return FuelModel(pipeline, codes), train_df, test_df
+    trees = fit_boosted_trees(train_df, X_COLS, "label", F.col("row_key"), seed=seed, **params)
+    return FuelModel(trees, codes), train_df, test_df
 
 
 def predict(model: FuelModel, df: DataFrame, out_col: str = "Predicted_Fuel_L",
@@ -117,7 +79,7 @@ def predict(model: FuelModel, df: DataFrame, out_col: str = "Predicted_Fuel_L",
 
     With ``require_all`` any missing input gives NULL instead of an imputed value.
     """
-    framed = model_frame(df, model.codes)
+    framed = model_frame(spread_rows(df), model.codes)
     scored = model.pipeline.transform(framed)
     from fuelgauge.schema import CATEGORY_COLUMNS
 
