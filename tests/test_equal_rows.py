@@ -19,3 +19,7 @@ def test_tasks_grow_in_number(spark):
 
 def test_equal_entries_are_shuffled_once(spark, small_dir):
     assert _shuffles(jobs.drop_duplicate_entries(spark, small_dir)) == 1
+
+
+def test_bills_are_shuffled_once(spark, small_dir):
+    assert _shuffles(jobs.find_duplicate_bills(spark, small_dir)) == 1
