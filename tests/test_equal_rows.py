@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fuelgauge.operators import cleaning
 from fuelgauge.plans import jobs
+from fuelgauge.sources import tables
 
 
 def _shuffles(df) -> int:
@@ -23,3 +24,7 @@ def test_equal_entries_are_shuffled_once(spark, small_dir):
 
 def test_bills_are_shuffled_once(spark, small_dir):
     assert _shuffles(jobs.find_duplicate_bills(spark, small_dir)) == 1
+
+
+def test_cleaned_entries_are_shuffled_once(spark, small_dir):
+    assert _shuffles(cleaning.clean_fuel_log(tables.fuel_entries(spark, small_dir))) == 1
