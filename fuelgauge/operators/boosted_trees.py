@@ -25,10 +25,14 @@ from fuelgauge.session import shared_dir, ship_package, spread_rows
 #: Cuts are quantiles of about so many rows, picked by content hash.
 CUT_ROWS = 200_000
 BLOCK_ROWS = 1 << 17
+#: A task picks rows from pieces of this size and counts about so many at once.
+PIECE_ROWS, COUNT_ROWS = 1 << 14, 1 << 16
 #: A task has about so many rows at least, as each of the many jobs costs time for every task, and so many at most.
 LEAST_TASK_ROWS, MOST_TASK_ROWS = 250_000, 20_000_000
 #: Inputs are counted together as long as they have at most so many combinations of bins.
 JOINT_BINS = 4096
+#: Rows are drawn by keys below this number.
+KEYS = 1 << 16
 #: A cut that no bin exceeds: all rows of a node that is not split go left.
 NO_SPLIT = 255
 #: The residuals' lineage is cut after so many trees.
@@ -103,25 +107,51 @@ class _Bins:
                     right[self.groups[k].index(int(feature[node]))] = slice(int(cut[node]) + 1, None)
                     left_ends = (2 ** (below // 2) - 1) << (at * below)
                     open_ends[k][tuple(right)] &= np.uint64(~left_ends & (2 ** 64 - 1))
-        return {k: table.ravel() for k, table in enumerate(open_ends) if (table != 2 ** ends - 1).any()}
+        # Half as many bytes are read faster; they do for all levels but the last.
+        return {k: table.ravel().astype(np.uint32 if ends <= 32 else np.uint64)
+                for k, table in enumerate(open_ends) if (table != 2 ** ends - 1).any()}
+
+    def counted(self, blocks: Iterator[tuple], tree: _Tree, level: int, place: np.ndarray, subsample: float,
+                groups: list[int]) -> Iterator[tuple]:
+        """The drawn rows in nodes with a ``place`` that is not negative: place, residual and the codes of ``groups``.
+
+        Rows are picked in pieces that stay in the processor's cache and handed on together, in arrays that are used again.
+        """
+        open_ends = self.open_ends(tree.feature, tree.cut, level)
+        drawn = _drawn(np.arange(KEYS), tree.salt, subsample)
+        most = COUNT_ROWS + PIECE_ROWS
+        at, residuals, codes = np.empty(most, int), np.empty(most), {k: np.empty(most, np.uint16) for k in groups}
+        held = 0
+        for packed, residual, key in blocks:
+            for start in range(0, len(key), PIECE_ROWS):
+                piece = slice(start, start + PIECE_ROWS)
+                places = place.take(_ends(packed[:, piece], open_ends), mode="clip")
+                rows = np.flatnonzero(drawn.take(key[piece], mode="clip") & (places >= 0))
+                new = slice(held, held + len(rows))
+                places.take(rows, mode="clip", out=at[new])
+                residuals[new] = residual[piece].take(rows, mode="clip")
+                for k, found in codes.items():
+                    packed[k, piece].take(rows, mode="clip", out=found[new])
+                held = new.stop
+                if held >= COUNT_ROWS:
+                    yield at[:held], residuals[:held], {k: found[:held] for k, found in codes.items()}
+                    held = 0
+        yield at[:held], residuals[:held], {k: found[:held] for k, found in codes.items()}
 
     def sums(self, blocks: Iterator[tuple], tree: _Tree, level: int, slot: np.ndarray, subsample: float) -> np.ndarray:
         """Number of drawn rows and their residuals by slot and bin; nodes without a slot (-1) are left out."""
         slots = slot.max() + 1
-        totals = {k: np.zeros((2, slots * int(np.prod(self.shape(k))))) for k, g in enumerate(self.groups) if set(g) & set(tree.inputs)}
-        open_ends = self.open_ends(tree.feature, tree.cut, level)
-        for packed, residual, key in blocks:
-            at = slot.take(_ends(packed, open_ends))
-            counted = np.flatnonzero(_drawn(key, tree.salt, subsample) & (at >= 0))
-            at, residual = at.take(counted), residual.take(counted)
+        # Each slot has room for the most joint bins, so a row's place begins alike for all groups.
+        totals = {k: np.zeros((2, slots * JOINT_BINS)) for k, g in enumerate(self.groups) if set(g) & set(tree.inputs)}
+        for at, residual, codes in self.counted(blocks, tree, level, slot * JOINT_BINS, subsample, list(totals)):
             for k, total in totals.items():
-                bins = at * (total.shape[1] // slots) + packed[k].take(counted)
+                bins = at + codes[k]
                 total[0] += np.bincount(bins, minlength=total.shape[1])
                 total[1] += np.bincount(bins, residual, total.shape[1])
         starts = np.concatenate([[0], np.cumsum(self.sizes)])
         out = np.zeros((2, slots, starts[-1]))
         for k, total in totals.items():
-            cube = total.reshape(2, slots, *self.shape(k))
+            cube = total.reshape(2, slots, JOINT_BINS)[:, :, :np.prod(self.shape(k))].reshape(2, slots, *self.shape(k))
             for axis, i in enumerate(self.groups[k], 2):
                 out[:, :, starts[i]:starts[i + 1]] = cube.sum(axis=tuple(a for a in range(2, cube.ndim) if a != axis))
         return out
@@ -133,10 +163,12 @@ def _ends(packed: np.ndarray, open_ends: dict[int, np.ndarray]) -> np.ndarray:
         return np.zeros(packed.shape[1], int)
     left = None
     for k, table in open_ends.items():
-        found = table.take(packed[k])
+        found = table.take(packed[k], mode="clip")
         left = found if left is None else np.bitwise_and(left, found, out=left)
-    left &= ~left + np.uint64(1)
+    left &= ~left + left.dtype.type(1)
     # The exponent of a power of two is the place of its bit.
+    if left.dtype == np.uint32:
+        return (left.astype(np.float32).view(np.int32) >> 23) - 127
     return (left.astype(float).view(np.int64) >> 52) - 1023
 
 

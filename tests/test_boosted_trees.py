@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fuelgauge.operators.boosted_trees import fit_boosted_trees
+from fuelgauge.operators.boosted_trees import _Bins, _joint_groups, _Tree, fit_boosted_trees
 
 
 def _fit(df, **params):
@@ -31,3 +34,20 @@ def test_a_tree_takes_one_job_a_level(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees")))
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] - jobs[0] == 10 * 3
+
+
+def test_counting_needs_no_more_memory_for_longer_blocks():
+    sizes, rows = [64, 64, 7], 1 << 20
+    rng = np.random.default_rng(5)
+    codes = np.stack([rng.integers(0, size, rows) for size in sizes], axis=1)
+    bins = _Bins(sizes, _joint_groups(sizes))
+    tree = _Tree(1, [0, 1, 2], np.array([1]), np.array([31]))
+    block = bins.pack(codes), np.ones(rows, np.float32), np.zeros(rows, np.uint16)
+    tracemalloc.start()
+    found = bins.sums(iter([block]), tree, 1, np.array([-1, 0]), 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    right = codes[codes[:, 1] > 31]
+    expected = np.concatenate([np.bincount(right[:, i], minlength=size) for i, size in enumerate(sizes)])
+    assert np.array_equal(found, [[expected], [expected]])
+    assert peak < 8_000_000
