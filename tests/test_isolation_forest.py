@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fuelgauge.operators import fraud
 from fuelgauge.operators.isolation_forest import (
-    IsolationForest, average_path_length, fit_isolation_forest, path_scores, score_column)
+    IsolationForest, average_path_length, fit_isolation_forest, grow_tree, path_scores, score_column)
 
 COLS = [f"c{i}" for i in range(8)]
 
@@ -76,3 +77,17 @@ def test_identical_rows_score_half_and_none_flagged(spark):
     scores = {r["Anomaly_Score"] for r in flagged.collect()}
     assert scores == {0.5}
     assert flagged.filter(F.col("Anomaly") == 1).count() == 0
+
+
+def test_scoring_works_in_small_arrays():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4096, 8))
+    nodes = pd.DataFrame([(t, *row) for t in range(200) for row in grow_tree(x[:256], np.random.default_rng(t), 8)],
+                         columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
+    arrays = IsolationForest(nodes, 256, 8).arrays()
+    tracemalloc.start()
+    scores = path_scores(arrays, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(scores[1000:1100], path_scores(arrays, x[1000:1100]))
+    assert peak < 4_000_000
