@@ -18,6 +18,12 @@ def test_tasks_grow_in_number(spark):
     assert parted.dropDuplicates().count() == 300
 
 
+def test_tasks_stay_small(spark):
+    rows = 100_000 * 3 * spark.sparkContext.defaultParallelism
+    parted = cleaning.gather_equal(spark.range(rows), ["id"])
+    assert rows / parted.rdd.getNumPartitions() <= 100_000
+
+
 def test_equal_entries_are_shuffled_once(spark, small_dir):
     assert _shuffles(jobs.drop_duplicate_entries(spark, small_dir)) == 1
 
