@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fuelgauge.operators import fraud
+from fuelgauge.operators import fraud, isolation_forest
 from fuelgauge.operators.isolation_forest import (
     IsolationForest, average_path_length, fit_isolation_forest, grow_tree, path_scores, score_column)
 
@@ -62,6 +62,17 @@ def test_repartitioning_changes_nothing(spark):
                                   b.nodes.sort_values(["tree", "node"]).reset_index(drop=True))
 
 
+def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(isolation_forest, "HASHES_PER_TASK", 20)
+    df = spark.range(2000).select(F.sqrt("id").alias("a"))
+    spark.sparkContext.setJobGroup("sampled rows", "")
+    fit_isolation_forest(df, ["a"], n_trees=2, sample_size=8)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("sampled rows") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert max(stage.numTasks for stage in stages if stage) >= 100
+
+
 def test_identical_rows_score_half_and_none_flagged(spark):
     # Made-up log rows, all identical.
     row = ("2024-01-01", "VH1", "Car", "DR1", "A", "B", "Petrol", 5.0, 100.0, 500.0, 80.0, 16.0, 800.0, "Sales",
