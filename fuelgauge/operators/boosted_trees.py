@@ -1,34 +1,42 @@
 """Gradient-boosted regression trees for squared error as Spark jobs.
 
 * Bins: every input is cut into at most ``max_bins`` ranges, so a split is a choice between few cuts.
-* Grow: the rows are kept in Spark's cache as blocks of small codes with their residuals.  For each level of a
-  tree one job adds up residuals by node and bin; these sums, whose size depends on the bins and not on the
-  rows, give the best splits.
+* Grow: the rows are kept as blocks of small codes with their residuals.  For each level of a tree every task adds
+  up its residuals by node and bin; these sums, whose size depends on the bins and not on the rows, give the best splits.
+* Tasks: all trees grow in one barrier stage, whose tasks keep their rows and add up their sums through files in the
+  shared folder.  Where that can't be, the rows are in Spark's cache and each level is a job; the trees are the same.
 * Samples: whether a tree uses a row follows from the row's content hash and the seed, and each tree has its
   own inputs, so neither depends on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, BarrierTaskContext, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgauge.session import shared_dir, ship_package, spread_rows
+from fuelgauge.session import mounted_dir, shared_dir, ship_package, spread_rows, task_slots
 
 #: Cuts are quantiles of about so many rows, picked by content hash.
 CUT_ROWS = 200_000
 BLOCK_ROWS = 1 << 17
 #: A task picks rows from pieces of this size and counts about so many at once.
 PIECE_ROWS, COUNT_ROWS = 1 << 14, 1 << 16
-#: A task has about so many rows at least, as each of the many jobs costs time for every task, and so many at most.
-LEAST_TASK_ROWS, MOST_TASK_ROWS = 250_000, 20_000_000
+#: A task has about so many rows at least, as each level costs time for every task, and so many at most.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 20_000_000
+#: The same where each level is a job, which costs more.
+LEAST_JOB_ROWS = 250_000
+#: Seconds between two looks for another task's sums.
+PAUSE = 0.001
 #: Inputs are counted together as long as they have at most so many combinations of bins.
 JOINT_BINS = 4096
 #: Rows are drawn by keys below this number.
@@ -206,8 +214,72 @@ def _best_splits(sums: np.ndarray, inputs: Sequence[int], starts: np.ndarray) ->
     return feature, cut, np.where(split, gain[nodes, best], 0.0), went_left, whole - went_left
 
 
-def _grow_tree(rows: RDD, bins: _Bins, tree: _Tree, depth: int, rate: float, subsample: float) -> np.ndarray:
-    """Find the splits and values of ``tree`` from the rows' residuals, one job a level; returns the gain by node."""
+class _CachedRows:
+    """Blocks in Spark's cache; each level of a tree is a job."""
+
+    def __init__(self, rows: RDD, bins: _Bins, subsample: float):
+        self.rows, self.bins, self.subsample = rows.persist(StorageLevel.MEMORY_AND_DISK_DESER), bins, subsample
+        self.before: RDD | None = None
+        self.lowered = 0
+
+    def sums(self, tree: _Tree, level: int, slot: np.ndarray) -> np.ndarray:
+        bins, subsample = self.bins, self.subsample
+        return np.sum(self.rows.mapPartitions(lambda blocks: [bins.sums(blocks, tree, level, slot, subsample)]).collect(), axis=0)
+
+    def lower(self, tree: _Tree) -> None:
+        # The rows with the residuals of the tree before are in the cache since this tree's first level.
+        self.free()
+        self.before, self.rows = self.rows, self.rows.map(_lowered(self.bins, tree)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.lowered += 1
+        if self.lowered % CHECKPOINT_TREES == 0:
+            self.rows.checkpoint()
+
+    def free(self) -> None:
+        if self.before is not None:
+            self.before.unpersist()
+
+
+class _TaskRows:
+    """Blocks of one of several tasks that run at the same time and take the same steps.
+
+    Each task writes its sums to ``folder`` and reads those of all others, so every task finds the same splits.
+    """
+
+    def __init__(self, blocks: Iterator[tuple], bins: _Bins, subsample: float, folder: str, task: int, tasks: int):
+        self.blocks, self.bins, self.subsample = list(blocks), bins, subsample
+        self.folder, self.task, self.tasks = folder, task, tasks
+        self.step = 0
+
+    def _path(self, step: int, task: int) -> str:
+        return f"{self.folder}/{step}-{task}.npy"
+
+    def sums(self, tree: _Tree, level: int, slot: np.ndarray) -> np.ndarray:
+        own = self.bins.sums(iter(self.blocks), tree, level, slot, self.subsample)
+        if self.tasks == 1:
+            return own
+        self.step += 1
+        unfinished = f"{self.folder}/{self.step}-{self.task}.part.npy"
+        np.save(unfinished, own)
+        os.rename(unfinished, self._path(self.step, self.task))
+        total = np.sum([own if task == self.task else self._read(task) for task in range(self.tasks)], axis=0)
+        # Who has written this step's sums has read all of the step before.
+        if self.step > 1:
+            os.remove(self._path(self.step - 1, self.task))
+        return total
+
+    def _read(self, task: int) -> np.ndarray:
+        while True:
+            try:
+                return np.load(self._path(self.step, task))
+            except FileNotFoundError:
+                time.sleep(PAUSE)
+
+    def lower(self, tree: _Tree) -> None:
+        self.blocks = list(map(_lowered(self.bins, tree), self.blocks))
+
+
+def _grow_tree(rows: _CachedRows | _TaskRows, bins: _Bins, tree: _Tree, depth: int, rate: float) -> np.ndarray:
+    """Find the splits and values of ``tree`` from the rows' residuals; returns the gain by node."""
     starts = np.concatenate([[0], np.cumsum(bins.sizes)])
     gain = np.zeros(2 ** depth - 1)
     parents = smaller = None
@@ -217,7 +289,7 @@ def _grow_tree(rows: RDD, bins: _Bins, tree: _Tree, depth: int, rate: float, sub
         counted = np.array([0]) if parents is None else 2 * np.arange(width // 2) + smaller
         slot = np.full(width, -1)
         slot[counted] = np.arange(len(counted))
-        found = np.sum(rows.mapPartitions(lambda blocks: [bins.sums(blocks, tree, level, slot, subsample)]).collect(), axis=0)
+        found = rows.sums(tree, level, slot)
         sums = np.empty((2, width, starts[-1]))
         sums[:, counted] = found
         if parents is not None:
@@ -230,31 +302,40 @@ def _grow_tree(rows: RDD, bins: _Bins, tree: _Tree, depth: int, rate: float, sub
     return gain
 
 
-def _boost(rows: RDD, bins: _Bins, trees: int, depth: int, rate: float, subsample: float, colsample: float, seed: int) -> pd.DataFrame:
+def _boost(rows: _CachedRows | _TaskRows, bins: _Bins, trees: int, depth: int, rate: float, colsample: float, seed: int) -> list[tuple]:
     """Grow all trees, each on what the ones before it leave."""
     rng = np.random.default_rng(seed)
     grown = []
-    before = None
     for number in range(trees):
         inputs = sorted(rng.choice(len(bins.sizes), max(1, int(colsample * len(bins.sizes))), replace=False).tolist())
         tree = _Tree(int(rng.integers(2 ** 32)), inputs, np.zeros(2 ** depth - 1, int), np.full(2 ** depth - 1, NO_SPLIT))
-        gain = _grow_tree(rows, bins, tree, depth, rate, subsample)
+        gain = _grow_tree(rows, bins, tree, depth, rate)
         grown.append((number, tree.feature, tree.cut, tree.value, gain))
-        # The rows with this tree's residuals are in the cache since its first level.
-        if before is not None:
-            before.unpersist()
-        before, rows = rows, rows.map(_lowered(bins, tree, depth)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if (number + 1) % CHECKPOINT_TREES == 0:
-            rows.checkpoint()
-    if before is not None:
-        before.unpersist()
-    return pd.DataFrame(grown, columns=["tree", "feature", "cut", "value", "gain"])
-
-
-def _lowered(bins: _Bins, tree: _Tree, depth: int):
+        rows.lower(tree)
+    return grown
+
+
+def _boost_in_one_stage(rows: RDD, bins: _Bins, subsample: float, shared: str, *params) -> list[tuple]:
+    """``_boost`` in one barrier stage, each task with its own partition of ``rows``."""
+    tasks = rows.getNumPartitions()
+    with tempfile.TemporaryDirectory(prefix="trees-", dir=shared) as folder:
+
+        def boost(blocks: Iterator[tuple]) -> list[tuple]:
+            context = BarrierTaskContext.get()
+            # If the stage is run again, its tasks meet in another folder.
+            place = f"{folder}/{context.allGather(str(context.taskAttemptId()))[0]}"
+            os.makedirs(place, exist_ok=True)
+            grown = _boost(_TaskRows(blocks, bins, subsample, place, context.partitionId(), tasks), bins, *params)
+            return grown if context.partitionId() == 0 else []
+
+        return rows.barrier().mapPartitions(boost).collect()
+
+
+def _lowered(bins: _Bins, tree: _Tree):
     def lower(block: tuple) -> tuple:
         packed, residual, key = block
-        return packed, residual - tree.value.astype(np.float32).take(_ends(packed, bins.open_ends(tree.feature, tree.cut, depth))), key
+        open_ends = bins.open_ends(tree.feature, tree.cut, len(tree.value).bit_length() - 1)
+        return packed, residual - tree.value.astype(np.float32).take(_ends(packed, open_ends)), key
     return lower
 
 
@@ -346,10 +427,20 @@ def fit_boosted_trees(df: DataFrame, columns: Sequence[str], label: str, key: Co
 
     groups = len(bins.groups)
     shared_dir(spark)
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, n // LEAST_TASK_ROWS), n // MOST_TASK_ROWS)
+    slots, shared = task_slots(spark), mounted_dir(spark)
+    together = shared is not None and n // MOST_TASK_ROWS < slots
+    tasks = (max(1, min(slots, n // LEAST_TASK_ROWS)) if together else
+             max(1, min(spark.sparkContext.defaultParallelism, n // LEAST_JOB_ROWS), n // MOST_TASK_ROWS))
     rows = spread_rows(keyed).mapInArrow(blocks, "packed binary, residual binary, key binary").repartition(tasks).rdd.map(lambda r: (
         np.frombuffer(r[0], np.uint16).reshape(groups, -1), np.frombuffer(r[1], np.float32), np.frombuffer(r[2], np.uint16)))
-    grown = _boost(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER), bins, trees, depth, rate, subsample, colsample, seed)
+    params = trees, depth, rate, colsample, seed
+    if together:
+        found = _boost_in_one_stage(rows, bins, subsample, shared, *params)
+    else:
+        cached = _CachedRows(rows, bins, subsample)
+        found = _boost(cached, bins, *params)
+        cached.free()
+    grown = pd.DataFrame(found, columns=["tree", "feature", "cut", "value", "gain"])
     gains = np.zeros(len(columns))
     for feature, gain in zip(grown["feature"], grown["gain"]):
         np.add.at(gains, np.asarray(feature), np.asarray(gain))

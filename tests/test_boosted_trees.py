@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fuelgauge.operators import boosted_trees
 from fuelgauge.operators.boosted_trees import _Bins, _joint_groups, _Tree, fit_boosted_trees
+from fuelgauge.session import mounted_dir
 
 
 def _fit(df, **params):
@@ -33,7 +36,21 @@ def test_a_tree_takes_one_job_a_level(spark):
         _fit(df, trees=trees, depth=3)
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees")))
     spark.sparkContext.setJobGroup("", "")
-    assert jobs[1] - jobs[0] == 10 * 3
+    # All trees grow in one stage, so more of them take no more jobs.
+    assert jobs[1] - jobs[0] == 0
+
+
+def test_tasks_that_run_together_grow_the_trees_that_jobs_grow(spark, monkeypatch):
+    df = spark.range(4000).select((F.col("id") % 50).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b"),
+                                  F.sqrt("id").alias("y")).localCheckpoint()
+    monkeypatch.setattr(boosted_trees, "LEAST_TASK_ROWS", 2000)
+    monkeypatch.setattr(boosted_trees, "LEAST_JOB_ROWS", 2000)
+    together = _fit(df, trees=6, depth=4)
+    assert not glob.glob(f"{mounted_dir(spark)}/trees-*")
+    monkeypatch.setattr(boosted_trees, "mounted_dir", lambda spark: None)
+    by_jobs = _fit(df, trees=6, depth=4)
+    for name in ("feature", "cut", "value", "gain"):
+        assert np.array_equal(np.stack(together.trees[name]), np.stack(by_jobs.trees[name]))
 
 
 def test_counting_needs_no_more_memory_for_longer_blocks():
