@@ -60,7 +60,10 @@ def train(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, stage_path:
     cores = df.sparkSession.sparkContext.defaultParallelism
     # Build the inputs in parallel; with a stage path, write enough files that
     # reading them back is parallel too (each file is one unsplittable piece).
-    base = spread_rows(df.filter(clean_double("Fuel_Quantity_Liters").isNotNull()), 2 * cores)
+    # A log that already has a piece for each core is not worth moving whole.
+    base = df.filter(clean_double("Fuel_Quantity_Liters").isNotNull())
+    if base.rdd.getNumPartitions() < cores:
+        base = spread_rows(base, 2 * cores)
     split = split_train_test(base, test_fraction, seed).withColumn("row_key", row_hash(base, seed + 1))
     data = model_frame(split, codes).withColumn("label", F.col("Fuel_Quantity_Liters"))
     if stage_path is not None:

@@ -53,3 +53,10 @@ def test_unseen_category_gives_null(spark, trained):
     fe, model, _, _ = trained
     odd = fe.limit(3).withColumn("Vehicle_Type", F.lit("Tractor"))
     assert {r["Predicted_Fuel_L"] for r in fuel_model.predict(model, odd).collect()} == {None}
+
+
+def test_a_log_with_a_piece_for_each_core_is_not_shuffled(spark, trained, tmp_path):
+    fe = trained[0]
+    pieces = spark.sparkContext.defaultParallelism + 1
+    fuel_model.train(fe.repartition(pieces), stage_path=str(tmp_path / "rows"), trees=1, depth=1)
+    assert len(list((tmp_path / "rows").glob("part-*"))) == pieces
